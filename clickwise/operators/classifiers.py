@@ -41,7 +41,15 @@ def click_probability(probability: str = "probability"):
 
 # Logistic regression ---------------------------------------------------------------
 
-def logistic_regression(max_iter: int = 250, tol: float = 1e-6, weight: str | None = WEIGHT,
+# L-BFGS budget. The classic setting (250 iterations, tolerance 1e-6) stops about 1e-3
+# (relative) above the least achievable log-loss on impression data, where rare
+# interest codes are nearly separable; iterating to a 1e-9 tolerance reaches the
+# optimum, which predictions near the 0.5 threshold depend on.
+MAX_ITER = 3000
+TOL = 1e-9
+
+
+def logistic_regression(max_iter: int = MAX_ITER, tol: float = TOL, weight: str | None = WEIGHT,
                         features: str = FEATURES, label: str = LABEL) -> LogisticRegression:
     """Class-weighted binomial logistic regression, unregularized, with intercept."""
     lr = LogisticRegression(
