@@ -23,7 +23,8 @@ from clickwise.schema import FEATURES, LABEL, WEIGHT
 
 
 def vector_width(df: DataFrame, features: str = FEATURES) -> int:
-    """Width of a vector column, read from its ML metadata (no pass over the data)."""
+    """Width of a vector column, read from its ML metadata (no pass over the data), or
+    from the first row when the column carries none."""
     meta = df.schema[features].metadata.get("ml_attr", {})
     if "num_attrs" in meta:
         return int(meta["num_attrs"])
@@ -31,7 +32,10 @@ def vector_width(df: DataFrame, features: str = FEATURES) -> int:
     n = sum(len(v) for v in attrs.values())
     if n:
         return n
-    raise ValueError(f"vector column {features} carries no size metadata")
+    first = df.select(features).first()
+    if first is None:
+        raise ValueError(f"vector column {features} carries no size metadata and no rows")
+    return int(first[0].size)
 
 
 def click_probability(probability: str = "probability"):

@@ -46,9 +46,10 @@ def keep_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def require_not_null(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Declare columns non-nullable, failing the query with an error naming the
-    column when a row holds a null there. The check runs inside the projection, so
-    it costs no extra pass."""
+    """Check that columns hold no null, failing the query with an error naming the
+    column when a row holds one. The check runs inside the projection, so it costs no
+    extra pass; a column whose expression cannot yield null (such as a coalesce with
+    a literal, as cleaning produces) stays typed non-nullable."""
     for n in names:
         if n not in df.columns:
             raise ValueError(f"unknown column: {n}")
