@@ -248,13 +248,14 @@ def feature_slot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_train(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepare_features(_impressions(spark, data_dir))
-    model = K.fit_logistic(prepared.table)
+    model = K.fit_logistic(prepared.table, rows=prepared.n_total)
     return M.coefficient_rows(spark, model, prepared.encoder.feature_names)
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _prepare_features(_impressions(spark, data_dir)).table
-    return M.scored_predictions(K.fit_logistic(table), table)
+    prepared = _prepare_features(_impressions(spark, data_dir))
+    table = prepared.table
+    return M.scored_predictions(K.fit_logistic(table, rows=prepared.n_total), table)
 
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +395,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw impression row with the prediction computed from it."""
     imps = _impressions(spark, data_dir)
     prepared = _prepare_features(imps)
-    model = ClickModel(prepared.encoder, K.fit_logistic(prepared.table))
+    model = ClickModel(prepared.encoder, K.fit_logistic(prepared.table, rows=prepared.n_total))
     return score_records(imps, model, IMPRESSION_COLUMNS)
 
 

@@ -55,9 +55,10 @@ def prepare_split(impressions: DataFrame, seed: int, fraction: float) -> Holdout
     return HoldoutSplit(prepared, test)
 
 
-def fit_family(family: str, train: DataFrame, max_bins: int | None = None):
+def fit_family(family: str, train: DataFrame, max_bins: int | None = None,
+               rows: int | None = None):
     if family == "logistic":
-        return K.fit_logistic(train)
+        return K.fit_logistic(train, rows=rows)
     if family == "forest":
         return K.fit_forest(train, max_bins=max_bins)
     if family == "bayes":
@@ -94,7 +95,7 @@ def holdout_evaluation(impressions: DataFrame, seed: int = 123, fraction: float
     test side: train_rows, test_rows, accuracy, weighted precision and recall, and
     the binary confusion counts."""
     split = prepare_split(impressions, seed, fraction)
-    model = K.fit_logistic(split.train)
+    model = K.fit_logistic(split.train, rows=split.prepared.n_total)
     scored = model.transform(split.test)
     return metric_rows(impressions.sparkSession, scored, {"train_rows": split.prepared.n_total})
 
@@ -135,7 +136,8 @@ def compare_classifiers(impressions: DataFrame, seed: int = 123, fraction: float
         if family == "bayes":
             fam_train = train.where(K.non_negative())
             fam_test = test.where(K.non_negative())
-        model = fit_family(family, fam_train, forest_bins(split.prepared))
+        model = fit_family(family, fam_train, forest_bins(split.prepared),
+                           split.prepared.n_total)
         scored = K.scores(model, fam_test)
         m = metrics_from_confusion(confusion_counts(scored)).first()
         rows.append((family, int(m["rows"]), m["accuracy"], m["weighted_precision"],
