@@ -63,8 +63,9 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id"
         F.count(F.lit(1)).alias("group_size")).select("digest", (-F.col("best.id")).alias("keep_id"), "group_size"),
         "texts")
     index.append_new(groups)
-    settled = groups.drop("keep_id").join(index.table(), "digest")
-    # Adaptive execution splits this join where one text has many copies.
+    # Written, so that both sides of the last join are shuffled for it alone: only then does
+    # adaptive execution split a text with many copies.
+    settled = written(groups.drop("keep_id").join(index.table(), "digest"), "settled-texts")
     return digests.join(settled, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
