@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.components import written
 from clickwise.llm.words import mix, text_buffer, word_hashes
 
 WORD_SLOTS = 1 << 20
@@ -78,24 +79,14 @@ class GradeModel:
 
 
 def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades: np.ndarray,
-               least_evidence: float = 4.5, least_effect: float = 0.6,
                penalty: float = 1e-5, steps: int = 1500) -> GradeModel:
     """Fit weights and thresholds by gradient descent with momentum and per-slot scaling.
-    Text i has the next `sizes[i]` of `slots` and `values` as features. Only slots whose texts
-    have a mean grade at least `least_evidence` standard errors and `least_effect` standard
-    deviations off the overall mean get a weight. That keeps rare words, and common ones that
-    merely go with long texts, from drowning the few that tell."""
+    Text i has the next `sizes[i]` of `slots` and `values` as features."""
     if len(np.unique(grades)) < 2:
         raise ValueError("the labelled sample holds fewer than two grades")
     top, rows = int(grades.max()), len(grades)
     owner = np.repeat(np.arange(rows), sizes)
-    off_mean = (grades - grades.mean()) / grades.std()
-    evidence = np.bincount(slots, values * off_mean[owner], SLOTS)
-    error, weight = np.sqrt(np.bincount(slots, values ** 2, SLOTS)), np.bincount(slots, values, SLOTS)
-    keep = (np.abs(evidence) > np.maximum(least_evidence * error, least_effect * weight))[slots]
-    owner = owner[keep]
-    used, column = np.unique(slots[keep], return_inverse=True)
-    values = values[keep]
+    used, column = np.unique(slots, return_inverse=True)
 
     theta = np.concatenate([np.zeros(len(used)), np.linspace(-2.0, 0.0, top)])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -125,30 +116,69 @@ def fit_grades(slots: np.ndarray, values: np.ndarray, sizes: np.ndarray, grades:
     return GradeModel(full, np.sort(theta[len(used):]))
 
 
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = list(features(batch.column(0)))
+        yield pa.record_batch([pa.array([s for s, _ in found], pa.list_(pa.int32())),
+                               pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(1)],
+                              names=["slots", "values", "grade"])
+
+
+def _slot_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots, place = np.unique(batch.column(0).flatten().to_numpy(), return_inverse=True)
+        values = batch.column(1).flatten().to_numpy().astype(np.float64)
+        grades = np.repeat(batch.column(2).to_numpy(), batch.column(0).value_lengths().to_numpy())
+        yield pa.record_batch([pa.array(slots)] + [pa.array(np.bincount(place, v, len(slots)))
+                                                   for v in (values, values ** 2, values * grades)],
+                              names=["slot", "v", "v2", "vg"])
+
+
+def _only(chosen: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(0).flatten().to_numpy()
+            keep = np.isin(slots, chosen)
+            owner = np.repeat(np.arange(batch.num_rows), batch.column(0).value_lengths().to_numpy())[keep]
+            ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=batch.num_rows)))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[keep]))
+                     for x in (slots, batch.column(1).flatten().to_numpy())]
+            yield pa.record_batch([*lists, batch.column(2)], names=["slots", "values", "grade"])
+    return run
+
+
 def train_grade_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      grade_col: str = "grade", max_rows: int = 15_000) -> GradeModel:
+                      grade_col: str = "grade", max_rows: int = 15_000, least_evidence: float = 4.5,
+                      least_effect: float = 0.6) -> GradeModel:
     """Fit on rated documents. `ratings` holds (id_col, grade_col) with grades from 0 up; null
     grades are left out. At most about `max_rows` rated documents, chosen by a hash of the id,
-    are used, which bounds what the fit reads."""
+    are used, which bounds what the fit reads.
+
+    Only features whose texts have a mean grade at least `least_evidence` standard errors and
+    `least_effect` standard deviations off the overall mean get a weight. That keeps rare words,
+    and common ones that merely go with long texts, from drowning the few that tell."""
     rated = ratings.select(F.col(id_col).cast("long").alias("id"), F.col(grade_col).cast("int").alias("grade")).where(
         "id IS NOT NULL AND grade IS NOT NULL").groupBy("id").agg(F.max("grade").alias("grade"))
     share = min(1.0, max_rows / max(1, rated.count()))
     chosen = rated.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    def feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(features(batch.column(0)))
-            yield pa.record_batch([pa.array([s for s, _ in found], pa.list_(pa.int32())),
-                                   pa.array([v for _, v in found], pa.list_(pa.float32())), batch.column(1)],
-                                  names=["slots", "values", "grade"])
-
-    # The chosen ids are bounded by max_rows, so they may be broadcast, and the features collected.
-    table = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "id").select("text", "grade")
-             .mapInArrow(feature_rows, "slots array<int>, values array<float>, grade int").toArrow())
-    slots, values = table["slots"].combine_chunks(), table["values"].combine_chunks()
+    # The chosen ids are bounded by max_rows, so they may be broadcast.
+    schema = "slots array<int>, values array<float>, grade int"
+    table = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+                    .join(F.broadcast(chosen), "id").select("text", "grade").mapInArrow(_feature_rows, schema),
+                    "rated-features")
+    mean, spread = table.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if not spread:
+        raise ValueError("the labelled sample holds fewer than two grades")
+    sums = (table.mapInArrow(_slot_sums, "slot int, v double, v2 double, vg double")
+            .groupBy("slot").agg(F.sum("v").alias("v"), F.sum("v2").alias("v2"), F.sum("vg").alias("vg")))
+    off = F.abs(F.col("vg") - mean * F.col("v")) / spread
+    telling = sums.where((off > least_evidence * F.sqrt("v2")) & (off > least_effect * F.col("v"))).select("slot")
+    slots = telling.toArrow()["slot"].to_numpy()
+    sample = table.mapInArrow(_only(slots), schema).toArrow()
+    slots, values = sample["slots"].combine_chunks(), sample["values"].combine_chunks()
     return fit_grades(slots.flatten().to_numpy(), values.flatten().to_numpy(),
-                      slots.value_lengths().to_numpy(), table["grade"].to_numpy())
+                      slots.value_lengths().to_numpy(), sample["grade"].to_numpy())
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text",
