@@ -11,7 +11,11 @@ from clickwise.llm.exact_duplicates import DigestIndex, exact_duplicates
 from clickwise.llm.mixing import mixing_rates
 from clickwise.llm.near_duplicates import near_duplicate_components
 from clickwise.llm.packing import pack_documents
+from clickwise.llm.personal_data import KINDS as PERSONAL_KINDS
+from clickwise.llm.personal_data import find_personal_data
 from clickwise.llm.quality import grade_documents, train_grade_model
+from clickwise.llm.secrets import KINDS as SECRET_KINDS
+from clickwise.llm.secrets import find_secrets
 from clickwise.workspace import fresh_path
 
 # Grades of the quality model: unusable text, usable but toxic, clean.
@@ -57,3 +61,27 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often should each document be used to make the languages' token shares more even?"""
     return mixing_rates(_table(spark, data_dir, "documents"))
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...], kind_first: bool) -> DataFrame:
+    """Counts of certain spans per kind, a checksum of them, and all spans, as text."""
+    rank = "array_position(array({}), s.kind)".format(", ".join(f"'{k}'" for k in kinds))
+    order = f"{rank}, s.start" if kind_first else f"s.start, {rank}"
+
+    def text(spans: str) -> str:
+        ranked = f"array_sort(transform({spans}, s -> struct({order}, s.kind AS kind, s.start AS b, s.end AS e)))"
+        return f"array_join(transform({ranked}, s -> concat_ws(':', s.kind, s.b, s.e)), ',')"
+
+    return found.select("doc_id", *[
+        F.expr(f"CAST(size(filter(certain, s -> s.kind = '{k}')) AS BIGINT) AS n_{k}") for k in kinds if k != "novel"],
+        F.expr(f"sha2({text('certain')}, 256) AS base_sha256"), F.expr(f"{text('concat(certain, added)')} AS spans"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do documents hold e-mail addresses, IP addresses, card and phone numbers?"""
+    return _span_report(find_personal_data(_table(spark, data_dir, "documents")), PERSONAL_KINDS, kind_first=True)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do documents hold passwords, keys and tokens?"""
+    return _span_report(find_secrets(_table(spark, data_dir, "documents")), SECRET_KINDS, kind_first=False)
