@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.exact_duplicates import DigestIndex, exact_duplicates
+from clickwise.llm.language_models import cross_entropy_difference
 from clickwise.llm.mixing import mixing_rates
 from clickwise.llm.near_duplicates import near_duplicate_components
+from clickwise.llm.near_vectors import near_duplicate_vectors
 from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from clickwise.llm.personal_data import find_personal_data
@@ -85,3 +87,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where do documents hold passwords, keys and tokens?"""
     return _span_report(find_secrets(_table(spark, data_dir, "documents")), SECRET_KINDS, kind_first=False)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings point nearly the same way, and which of each group stays?"""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def clean_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more does each document read like those rated clean than like the whole corpus?"""
+    docs = _table(spark, data_dir, "documents")
+    clean = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(docs, docs.join(clean.select("doc_id").distinct(), "doc_id", "left_semi"))
