@@ -16,6 +16,7 @@ from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from clickwise.llm.personal_data import find_personal_data
 from clickwise.llm.quality import grade_documents, train_grade_model
+from clickwise.llm.repeated_passages import remove_repeated_passages
 from clickwise.llm.secrets import KINDS as SECRET_KINDS
 from clickwise.llm.secrets import find_secrets
 from clickwise.workspace import fresh_path
@@ -99,3 +100,8 @@ def clean_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     clean = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
     return cross_entropy_difference(docs, docs.join(clean.select("doc_id").distinct(), "doc_id", "left_semi"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 200 bytes that occur elsewhere too?"""
+    return remove_repeated_passages(_table(spark, data_dir, "documents"))

@@ -103,3 +103,14 @@ def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[
         else:
             run = hashes[:0]
         yield np.unique(run)
+
+
+_RAW = mix(np.arange(257, 513, dtype=np.uint64) * np.uint64(_MULTIPLIER))
+
+
+def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of `size` bytes, as they are, in order."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_RAW[data] * _power_table(_MULTIPLIER, len(data))[:len(data)], out=sums[1:])
+    count = max(0, len(data) - size + 1)
+    return mix((sums[size:] - sums[:count]) * _power_table(_INVERSE, len(data))[:count])
