@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
 
