@@ -67,16 +67,16 @@ def substring_slots(interests: Column, codes: tuple[str, ...]) -> Column:
     Codes are 'IAB' followed by digits and dashes, so a code occurs in the text
     exactly when it is a prefix of some maximal run matching IAB[0-9-]*. Taking the
     runs and looking their prefixes up in the vocabulary map costs a few lookups per
-    row instead of one substring search per vocabulary slot (measured about 1.7x
-    faster than 391 generated `contains` tests on warm executors).
+    row instead of one substring search per vocabulary slot. Prefixes longer than the
+    longest code can't match and are left out.
     """
-    lookup = _code_to_slots(codes)
+    lookup, longest = _code_to_slots(codes), max(map(len, codes))
     runs = F.regexp_extract_all(F.coalesce(interests, F.lit("")), F.lit(r"IAB[0-9-]*"), 0)
     prefixes = F.flatten(F.transform(
         runs,
         lambda r: F.when(
             F.length(r) >= 4,
-            F.transform(F.sequence(F.lit(4), F.length(r)), lambda n: F.substring(r, 1, n)),
+            F.transform(F.sequence(F.lit(4), F.least(F.length(r), F.lit(longest))), lambda n: F.substring(r, 1, n)),
         ).otherwise(F.array().cast("array<string>")),
     ))
     known = F.filter(prefixes, lambda p: F.map_contains_key(lookup, p))

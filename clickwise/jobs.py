@@ -32,7 +32,7 @@ from clickwise.operators.features import (FeatureEncoder, assemble_all as _assem
 from clickwise.plans import holdout as H
 from clickwise.plans import models as M
 from clickwise.plans.features import prepare_features as _prepare_features
-from clickwise.plans.scoring import score_lines, score_records
+from clickwise.plans.scoring import score_lines, score_records, score_undeclared_lines
 from clickwise.plans.training import train_click_model as _train_click_model
 from clickwise.schema import (CATEGORY_COLUMNS, CORRUPT_COLUMN, IMPRESSION_COLUMNS,
                               LINE_FIELD_COLUMNS, LINE_FIELD_TYPES, LABEL)
@@ -248,14 +248,14 @@ def feature_slot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_train(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepare_features(_impressions(spark, data_dir))
-    model = K.fit_logistic(prepared.table, rows=prepared.n_total)
+    model = K.fit_logistic(prepared.table)
     return M.coefficient_rows(spark, model, prepared.encoder.feature_names)
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepare_features(_impressions(spark, data_dir))
     table = prepared.table
-    return M.scored_predictions(K.fit_logistic(table, rows=prepared.n_total), table)
+    return M.scored_predictions(K.fit_logistic(table), table)
 
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,11 +391,26 @@ def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions_csv(spark, _score_to_csv(spark, data_dir))
 
 
+def score_impressions_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner lines scored with every field they hold, as written to CSV: the prediction, and
+    the names and texts of each record's fields."""
+    model_path = fresh_path(spark, "click-model")
+    _train_click_model(_impressions(spark, data_dir), model_path)
+    out = fresh_path(spark, "scored-csv")
+    _write_csv(score_undeclared_lines(tables.partner_lines(spark, data_dir), ClickModel.load(spark, model_path)), out)
+    rows = read_predictions_csv(spark, out)
+    fields = F.array_sort(F.filter(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").alias("value")) for c in rows.columns if c != "prediction"
+    ]), lambda f: f["value"].isNotNull()))
+    return rows.select(F.col("prediction").cast("double"), F.transform(fields, lambda f: f["name"]).alias("field_names"),
+                       F.transform(fields, lambda f: f["value"]).alias("field_values"))
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw impression row with the prediction computed from it."""
     imps = _impressions(spark, data_dir)
     prepared = _prepare_features(imps)
-    model = ClickModel(prepared.encoder, K.fit_logistic(prepared.table, rows=prepared.n_total))
+    model = ClickModel(prepared.encoder, K.fit_logistic(prepared.table))
     return score_records(imps, model, IMPRESSION_COLUMNS)
 
 

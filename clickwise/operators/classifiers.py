@@ -47,13 +47,10 @@ def click_probability(probability: str = "probability"):
 
 # L-BFGS budget. The classic setting (250 iterations, tolerance 1e-6) stops about 1e-3
 # (relative) above the least achievable log-loss on impression data, where rare
-# interest codes are nearly separable; iterating to a 1e-9 tolerance reaches the
-# optimum, which predictions near the 0.5 threshold depend on.
-MAX_ITER = 2000
+# interest codes are nearly separable; predictions near the 0.5 threshold depend on
+# reaching the optimum. Larger tables need fewer iterations.
+MAX_ITER = 20_000
 TOL = 1e-9
-# Rows per partition below which an iterative fit is better off with fewer tasks:
-# each L-BFGS iteration is one job, and on small tables task overhead dominates.
-ROWS_PER_FIT_PARTITION = 50_000
 
 
 def logistic_regression(max_iter: int = MAX_ITER, tol: float = TOL, weight: str | None = WEIGHT,
@@ -69,31 +66,32 @@ def logistic_regression(max_iter: int = MAX_ITER, tol: float = TOL, weight: str
     return lr
 
 
-def fit_partitions(df: DataFrame, rows: int | None) -> DataFrame:
-    """Narrow a small training table to about one partition per 50,000 rows (no
-    shuffle); large tables keep their partitioning."""
-    if not rows:
-        return df
-    target = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-    if df.rdd.getNumPartitions() > target:
-        return df.coalesce(target)
-    return df
-
-
-def fit_logistic(df: DataFrame, rows: int | None = None, **kwargs) -> LogisticRegressionModel:
-    """Fit the weighted logistic model; `rows`, when known, sizes the partitions."""
-    return logistic_regression(**kwargs).fit(fit_partitions(df, rows))
+def fit_logistic(df: DataFrame, max_iter: int = MAX_ITER, **kwargs) -> LogisticRegressionModel:
+    """Fit the weighted logistic model. A fit that uses up its iterations has not converged
+    and is refused."""
+    model = logistic_regression(max_iter=max_iter, **kwargs).fit(df)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge within {max_iter} iterations")
+    return model
 
 
 # Random forest ---------------------------------------------------------------------
 
 def fit_forest(df: DataFrame, max_bins: int, num_trees: int = 100, max_depth: int = 10,
                index_features: bool = False, max_categories: int = 100, seed: int = 1234,
-               features: str = FEATURES, label: str = LABEL) -> PipelineModel:
+               features: str = FEATURES, label: str = LABEL,
+               max_rows: int = 2_000_000) -> PipelineModel:
     """Unweighted random forest on the indexed label. `max_bins` must exceed the
     widest category dictionary (values plus the unknown index). With
-    `index_features`, low-cardinality slots are first re-coded as categories."""
-    indexer = label_indexer(label, "indexedLabel").fit(df)
+    `index_features`, low-cardinality slots are first re-coded as categories.
+
+    Wide dictionaries need many bins, and split search then looks at nearly all rows and
+    keeps a histogram per bin; `max_rows` bounds that. Of a larger table about so many
+    rows are drawn at random, by `seed`; smaller tables are used whole."""
+    rows = df.count()
+    if rows > max_rows:
+        df = df.sample(max_rows / rows, seed)
+    indexer = label_indexer(label, "indexedLabel", unknown="error").fit(df)
     stages = [indexer]
     forest_features = features
     if index_features:

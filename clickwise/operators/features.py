@@ -21,7 +21,7 @@ from clickwise.functions import taxonomy
 from clickwise.operators.dictionaries import (DEFAULT_BROADCAST_LIMIT, Dictionaries,
                                               fit_dictionaries)
 from clickwise.schema import CATEGORY_COLUMNS, FEATURES, LABEL
-from clickwise.workspace import path_exists
+from clickwise.workspace import current_version, new_version
 
 INTEREST_SLOTS = "_interest_slots"
 INTEREST_VECTOR = "_interest_vector"
@@ -111,25 +111,29 @@ class FeatureEncoder:
     # Persistence -----------------------------------------------------------------
 
     def save(self, path: str, overwrite: bool = False) -> None:
-        """Write dictionaries and layout under `path`. An existing encoder there is kept
-        (an error) unless `overwrite`."""
+        """Write dictionaries and layout under `path`. A complete encoder there is kept (an
+        error) unless `overwrite`; what a broken-off save left behind is not an encoder."""
         spark = self.dictionaries.table.sparkSession
-        mode = "overwrite" if overwrite else "errorifexists"
-        self.dictionaries.save(f"{path}/dictionaries", mode)
-        layout = {
-            "vocabulary": self.vocabulary_name,
-            "match": self.match,
-            "categories": self.categories,
-            "feature_names": self.feature_names,
-        }
-        spark.createDataFrame([(json.dumps(layout),)], "layout string") \
-            .coalesce(1).write.mode(mode).text(f"{path}/layout")
+        with new_version(spark, path, overwrite) as root:
+            self.dictionaries.save(f"{root}/dictionaries")
+            layout = {
+                "vocabulary": self.vocabulary_name,
+                "match": self.match,
+                "categories": self.categories,
+                "dictionaries": self.dictionaries.columns,
+                "feature_names": self.feature_names,
+            }
+            spark.createDataFrame([(json.dumps(layout),)], "layout string") \
+                .coalesce(1).write.text(f"{root}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str,
              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> "FeatureEncoder":
-        layout = json.loads(spark.read.text(f"{path}/layout").first()["value"])
-        dictionaries = Dictionaries.load(spark, f"{path}/dictionaries", broadcast_limit)
+        root = current_version(spark, path)
+        layout = json.loads(spark.read.text(f"{root}/layout").first()["value"])
+        # A category without any value has no rows, but still its unknown index.
+        dictionaries = Dictionaries.load(spark, f"{root}/dictionaries", broadcast_limit,
+                                         columns=layout["dictionaries"])
         return cls(dictionaries, layout["vocabulary"], layout["match"], layout["categories"])
 
     @classmethod
@@ -138,7 +142,7 @@ class FeatureEncoder:
         """Reuse the encoder saved at `path` when present; otherwise (or when
         `overwrite`) fit on `clean` and save it there."""
         spark = clean.sparkSession
-        if path_exists(spark, path) and not overwrite:
+        if current_version(spark, path) and not overwrite:
             return cls.load(spark, path)
         encoder = cls.fit(clean, **fit_args)
         encoder.save(path, overwrite=overwrite)
@@ -165,10 +169,11 @@ def index_vector(df: DataFrame, max_categories: int = 100, features: str = FEATU
     return model.transform(df)
 
 
-def label_indexer(label: str = LABEL, out: str = "indexedLabel") -> StringIndexer:
-    """Label dictionary ordered by descending count, ties by ascending text."""
+def label_indexer(label: str = LABEL, out: str = "indexedLabel", unknown: str = "keep") -> StringIndexer:
+    """Label dictionary ordered by descending count, ties by ascending text. With `unknown`
+    "keep", labels outside it form one more class; with "error" they are refused."""
     return StringIndexer(inputCol=label, outputCol=out, stringOrderType="frequencyDesc",
-                         handleInvalid="keep")
+                         handleInvalid=unknown)
 
 
 def decode_labels(df: DataFrame, label: str = LABEL, prediction: str = "prediction",

@@ -32,7 +32,7 @@ def split_sides(df: DataFrame, seed: int = 123, fraction: float = 0.8,
 
 def train_and_test(impressions: DataFrame, seed: int, fraction: float) -> tuple[DataFrame, DataFrame]:
     is_train = in_first_fraction(seed, F.col("impid"), fraction)
-    return impressions.where(is_train), impressions.where(~is_train)
+    return impressions.where(is_train), impressions.where(~F.coalesce(is_train, F.lit(False)))
 
 
 @dataclass
@@ -47,7 +47,7 @@ class HoldoutSplit:
 
 def prepare_split(impressions: DataFrame, seed: int, fraction: float) -> HoldoutSplit:
     """Encoder and class weights fitted on the training side; the test side encoded
-    with them. Both sides are persisted, as several models read them repeatedly."""
+    with them. A caller that reads a side repeatedly caches it."""
     train_raw, test_raw = train_and_test(impressions, seed, fraction)
     prepared = prepare_features(train_raw)
     require_two_classes(prepared.n_negative, prepared.n_total)
@@ -55,10 +55,9 @@ def prepare_split(impressions: DataFrame, seed: int, fraction: float) -> Holdout
     return HoldoutSplit(prepared, test)
 
 
-def fit_family(family: str, train: DataFrame, max_bins: int | None = None,
-               rows: int | None = None):
+def fit_family(family: str, train: DataFrame, max_bins: int | None = None):
     if family == "logistic":
-        return K.fit_logistic(train, rows=rows)
+        return K.fit_logistic(train)
     if family == "forest":
         return K.fit_forest(train, max_bins=max_bins)
     if family == "bayes":
@@ -95,7 +94,7 @@ def holdout_evaluation(impressions: DataFrame, seed: int = 123, fraction: float
     test side: train_rows, test_rows, accuracy, weighted precision and recall, and
     the binary confusion counts."""
     split = prepare_split(impressions, seed, fraction)
-    model = K.fit_logistic(split.train, rows=split.prepared.n_total)
+    model = K.fit_logistic(split.train)
     scored = model.transform(split.test)
     return metric_rows(impressions.sparkSession, scored, {"train_rows": split.prepared.n_total})
 
@@ -136,8 +135,7 @@ def compare_classifiers(impressions: DataFrame, seed: int = 123, fraction: float
         if family == "bayes":
             fam_train = train.where(K.non_negative())
             fam_test = test.where(K.non_negative())
-        model = fit_family(family, fam_train, forest_bins(split.prepared),
-                           split.prepared.n_total)
+        model = fit_family(family, fam_train, forest_bins(split.prepared))
         scored = K.scores(model, fam_test)
         m = metrics_from_confusion(confusion_counts(scored)).first()
         rows.append((family, int(m["rows"]), m["accuracy"], m["weighted_precision"],

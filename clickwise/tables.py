@@ -5,27 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a table that arrives in fewer partitions than the cluster has task
-    slots (a single small file, say), so that per-row work runs in parallel. Large
-    inputs already split into many partitions pass untouched, with no shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "impressions"))
+    return load(spark, data_dir, "impressions")
 
 
 def impression_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "impression_lines"))
+    return load(spark, data_dir, "impression_lines")
+
+
+def partner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "partner_lines")
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ reach. A fresh sub-folder is taken for each use, so runs never collide.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,9 +39,29 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/clickwise/{purpose}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on whatever file system it names (local, HDFS, S3...)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the complete version saved at `path`, or None if no save there has finished."""
+    fs, pointer = _file_system(spark, f"{path}/CURRENT")
+    if not fs.exists(pointer):
+        return None
+    return f"{path}/{spark.read.text(f'{path}/CURRENT').first()['value']}"
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str, overwrite: bool = False) -> Iterator[str]:
+    """A fresh folder under `path` to write a version to. It becomes the current one when the
+    block ends without an error, so readers see a whole version or none. A current version is
+    an error unless `overwrite`; it stays beside the new one."""
+    if current_version(spark, path) and not overwrite:
+        raise FileExistsError(f"a version is already saved at {path}")
+    name = f"version-{uuid.uuid4().hex}"
+    yield f"{path}/{name}"
+    fs, pointer = _file_system(spark, f"{path}/CURRENT")
+    out = fs.create(pointer, True)
+    out.write(bytearray(name, "ascii"))
+    out.close()

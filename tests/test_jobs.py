@@ -39,7 +39,7 @@ def test_model_scores_follow_the_sigmoid(spark, small_dir, model_path):
     assert model.encoder.width == 402
     lines = tables.impression_lines(spark, small_dir)
     scored = score_lines(lines, model)
-    nonblank = lines.where(F.trim("line") != "").count()
+    nonblank = lines.where("line <> ''").count()
     assert scored.count() == nonblank
     assert scored.where(F.col("prediction").isNull()).count() == 0
     raw = parse_lines(lines, keep=()).drop("size")

@@ -63,5 +63,5 @@ def test_fitted_encoder_reproduces_features_after_reload(spark, small_dir, out_d
 
 def test_every_row_is_kept_when_scoring(spark, small_dir):
     lines = tables.impression_lines(spark, small_dir)
-    nonblank = lines.where(F.trim("line") != "").count()
+    nonblank = lines.where("line <> ''").count()
     assert jobs.read_impressions(spark, small_dir).count() == nonblank
