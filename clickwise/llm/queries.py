@@ -98,8 +98,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more does each document read like those rated clean than like the whole corpus?"""
     docs = _table(spark, data_dir, "documents")
-    clean = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    return cross_entropy_difference(docs, docs.join(clean.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # The rated ids grow with the corpus, so they are merged in, never broadcast.
+    clean = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    return cross_entropy_difference(docs, docs.join(clean.hint("merge"), "doc_id", "left_semi"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
