@@ -160,6 +160,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             added = []
             for proposed in batch.column(2).to_pylist():
                 open_rows = [p for p in proposed if not p["certain"]]
+                if not open_rows:
+                    added.append([])
+                    continue
                 chance = trees.probability(np.array([p["x"] for p in open_rows]).reshape(-1, FEATURES))
                 best: dict[tuple[int, int], tuple] = {}
                 for p, c in zip(open_rows, chance):  # one kind per place
