@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,9 +155,10 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id
     grades are left out. At most about `max_rows` rated documents, chosen by a hash of the id,
     are used, which bounds what the fit reads.
 
-    Only features whose texts have a mean grade at least `least_evidence` standard errors and
-    `least_effect` standard deviations off the overall mean get a weight. That keeps rare words,
-    and common ones that merely go with long texts, from drowning the few that tell."""
+    Only features whose texts exceed some grade more or less often than others, by at least
+    `least_evidence` standard errors and `least_effect` standard deviations, get a weight. That
+    keeps rare words, and common ones that merely go with long texts, from drowning the few
+    that tell."""
     rated = ratings.select(F.col(id_col).cast("long").alias("id"), F.col(grade_col).cast("int").alias("grade")).where(
         "id IS NOT NULL AND grade IS NOT NULL").groupBy("id").agg(F.max("grade").alias("grade"))
     share = min(1.0, max_rows / max(1, rated.count()))
@@ -167,13 +169,20 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id
     table = written(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                     .join(F.broadcast(chosen), "id").select("text", "grade").mapInArrow(_feature_rows, schema),
                     "rated-features")
-    mean, spread = table.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not spread:
+    top, lowest = table.agg(F.max("grade"), F.min("grade")).first()
+    if top == lowest:
         raise ValueError("the labelled sample holds fewer than two grades")
-    sums = (table.mapInArrow(_slot_sums, "slot int, v double, v2 double, vg double")
-            .groupBy("slot").agg(F.sum("v").alias("v"), F.sum("v2").alias("v2"), F.sum("vg").alias("vg")))
-    off = F.abs(F.col("vg") - mean * F.col("v")) / spread
-    telling = sums.where((off > least_evidence * F.sqrt("v2")) & (off > least_effect * F.col("v"))).select("slot")
+    telling = []
+    for k in range(top):
+        above = table.withColumn("grade", (F.col("grade") > k).cast("int"))
+        mean = above.agg(F.avg("grade")).first()[0]
+        sums = (above.mapInArrow(_slot_sums, "slot int, v double, v2 double, vg double")
+                .groupBy("slot").agg(F.sum("v").alias("v"), F.sum("v2").alias("v2"), F.sum("vg").alias("vg")))
+        off = F.abs(F.col("vg") - mean * F.col("v"))
+        spread = (mean * (1 - mean)) ** 0.5
+        telling.append(sums.where((off > spread * least_evidence * F.sqrt("v2"))
+                                  & (off > spread * least_effect * F.col("v"))).select("slot"))
+    telling = reduce(DataFrame.union, telling).distinct()
     slots = telling.toArrow()["slot"].to_numpy()
     sample = table.mapInArrow(_only(slots), schema).toArrow()
     slots, values = sample["slots"].combine_chunks(), sample["values"].combine_chunks()
