@@ -48,7 +48,7 @@ def test_families_learn_a_label_equal_to_a_feature(spark, family):
 @pytest.mark.parametrize("family", ["logistic", "forest", "bayes", "perceptron"])
 def test_reloaded_models_score_identically(spark, family, out_dir):
     df = _separable(spark).withColumn("classWeightCol", F.lit(1.0))
-    model = {"logistic": lambda: K.fit_logistic(df, max_iter=50),
+    model = {"logistic": lambda: K.fit_logistic(df),
              "forest": lambda: K.fit_forest(df, max_bins=32, num_trees=5),
              "bayes": lambda: K.fit_bayes(df),
              "perceptron": lambda: K.fit_perceptron(df, max_iter=20)}[family]()
