@@ -146,6 +146,11 @@ def interest_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.interest_code_counts(_impressions(spark, data_dir))
 
 
+def ctr_by_interest_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate of every interest code sent, beside that of its substring flag."""
+    return P.ctr_by_interest_code(_impressions(spark, data_dir))
+
+
 # Category dictionaries -----------------------------------------------------------------
 
 def index_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +263,12 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.scored_predictions(K.fit_logistic(table), table)
 
 
+def logistic_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the click model's log-loss fell, and how flat it is where the fit stopped."""
+    table = _prepare_features(_impressions(spark, data_dir)).table
+    return M.convergence_rows(table, K.fit_logistic(table))
+
+
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 scored impressions with the smallest ids (a distributed top-k)."""
     return logistic_predict(spark, data_dir).orderBy("impid").limit(20)

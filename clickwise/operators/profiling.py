@@ -81,6 +81,20 @@ def interest_flag_counts(impressions: DataFrame, vocabulary_name: str = "legacy"
     )
 
 
+def ctr_by_interest_code(impressions: DataFrame) -> DataFrame:
+    """For every interest token sent: rows, clicks and click rate, the legacy slots that its text
+    sets, and, for codes of the legacy vocabulary, the same figures over the impressions whose
+    interests contain the text anywhere (flag_rows, flag_clicks, flag_ctr; null for others)."""
+    sent = interest_code_counts(impressions).drop("in_vocabulary")
+    # Two codes fill two slots each, with equal counts. One row per code of a fixed vocabulary.
+    flags = interest_flag_counts(impressions).groupBy("code").agg(
+        F.max("rows").alias("flag_rows"), F.max("clicks").alias("flag_clicks"))
+    return sent.join(F.broadcast(flags), "code", "left").select(
+        "code", "rows", "clicks", (F.col("clicks") / F.col("rows")).alias("ctr"),
+        taxonomy.interest_slots(F.col("code")).alias("slots"),
+        "flag_rows", "flag_clicks", (F.col("flag_clicks") / F.col("flag_rows")).alias("flag_ctr"))
+
+
 def feature_slot_summary(features: DataFrame, names: Sequence[str],
                          column: str = FEATURES) -> DataFrame:
     """(slot, name, nonzero_rows, min_value, max_value, mean_value) over all rows, zeros
