@@ -34,6 +34,8 @@ from clickwise.plans import models as M
 from clickwise.plans.features import prepare_features as _prepare_features
 from clickwise.plans.scoring import score_lines, score_records, score_undeclared_lines
 from clickwise.plans.training import train_click_model as _train_click_model
+from clickwise.plans.validation import backtest_click_model as _backtest_click_model
+from clickwise.plans.validation import tune_click_model as _tune_click_model
 from clickwise.schema import (CATEGORY_COLUMNS, CORRUPT_COLUMN, IMPRESSION_COLUMNS,
                               LINE_FIELD_COLUMNS, LINE_FIELD_TYPES, LABEL)
 from clickwise.sources.csv_sink import read_predictions_csv, write_predictions_csv as _write_csv
@@ -356,6 +358,11 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return E.probability_quantiles(tables.holdout_scores(spark, data_dir))
 
 
+def calibrate_click_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rates to expect at each stored probability, for each model by itself."""
+    return E.calibrate_probabilities(tables.holdout_scores(spark, data_dir))
+
+
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = tables.holdout_scores(spark, data_dir)
     forest = scores.where((F.col("model") == "forest") & F.col("label").isNotNull())
@@ -371,6 +378,22 @@ def train_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.coefficients(spark)
 
 
+def tune_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularization strengths with their cross-validated ranking quality; the model trained
+    with the best one is saved."""
+    return _tune_click_model(_impressions(spark, data_dir), fresh_path(spark, "click-model"))
+
+
+def backtest_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each week's impressions are ranked by a model of the weeks before."""
+    return _backtest_click_model(_impressions(spark, data_dir))
+
+
+def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out impressions scored by a saved and reloaded forest on re-coded slots."""
+    return H.evaluate_saved_forest(_impressions(spark, data_dir), fresh_path(spark, "forest-model"))
+
+
 SCORED_FIELDS = ["prediction", *LINE_FIELD_COLUMNS, CORRUPT_COLUMN]
 
 
@@ -434,3 +457,9 @@ def validate_impression_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "quarantine")
     rejected_lines(tables.impression_lines(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of readable landed lines against those of the training impressions."""
+    landed = parse_lines(tables.impression_lines(spark, data_dir)).where(F.col(CORRUPT_COLUMN).isNull())
+    return P.category_drift(_clean(spark, data_dir), _clean_impressions(landed))

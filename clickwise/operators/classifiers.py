@@ -54,11 +54,14 @@ TOL = 1e-9
 
 
 def logistic_regression(max_iter: int = MAX_ITER, tol: float = TOL, weight: str | None = WEIGHT,
-                        features: str = FEATURES, label: str = LABEL) -> LogisticRegression:
-    """Class-weighted binomial logistic regression, unregularized, with intercept."""
+                        features: str = FEATURES, label: str = LABEL,
+                        strength: float = 0.0) -> LogisticRegression:
+    """Class-weighted binomial logistic regression with intercept. The weighted mean log-loss
+    is minimised together with `strength` / 2 times the sum of squared coefficients, each in
+    units of its slot's standard deviation."""
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, family="binomial", maxIter=max_iter, tol=tol,
-        regParam=0.0, elasticNetParam=0.0, standardization=True, fitIntercept=True,
+        regParam=strength, elasticNetParam=0.0, standardization=True, fitIntercept=True,
         threshold=0.5,
     )
     if weight:
@@ -83,7 +86,8 @@ def fit_forest(df: DataFrame, max_bins: int, num_trees: int = 100, max_depth: in
                max_rows: int = 2_000_000) -> PipelineModel:
     """Unweighted random forest on the indexed label. `max_bins` must exceed the
     widest category dictionary (values plus the unknown index). With
-    `index_features`, low-cardinality slots are first re-coded as categories.
+    `index_features`, slots of at most `max_categories` values are first re-coded as
+    categories; a value that only turns up when scoring counts as one more category.
 
     Wide dictionaries need many bins, and split search then looks at nearly all rows and
     keeps a histogram per bin; `max_rows` bounds that. Of a larger table about so many
@@ -96,7 +100,7 @@ def fit_forest(df: DataFrame, max_bins: int, num_trees: int = 100, max_depth: in
     forest_features = features
     if index_features:
         stages.append(VectorIndexer(inputCol=features, outputCol="indexedFeatures",
-                                    maxCategories=max_categories))
+                                    maxCategories=max_categories, handleInvalid="keep"))
         forest_features = "indexedFeatures"
     stages.append(RandomForestClassifier(
         labelCol="indexedLabel", featuresCol=forest_features, numTrees=num_trees,

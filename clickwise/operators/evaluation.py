@@ -14,9 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.workspace import ensure_checkpoint_dir
+
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
@@ -128,3 +132,32 @@ def probability_quantiles(df: DataFrame, quantiles: Sequence[float] = QUANTILES,
         F.posexplode("_values").alias("_i", "value"),
     ).select(group, F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"),
              "value")
+
+
+def ranking_quality(scored: DataFrame, label: str = "label", probability: str = "probability") -> float | None:
+    """Share of pairs of a clicked and an unclicked row in which the clicked one has the higher
+    probability, ties counting half (the exact area under the ROC curve); None without pairs."""
+    if scored.select(label).distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label, numBins=0).evaluate(scored)
+
+
+def calibrate_probabilities(df: DataFrame, group: str = "model", label: str = "label",
+                            probability: str = "probability") -> DataFrame:
+    """(group, probability, rows, clicks, calibrated) for every distinct probability of rows that
+    have a label: `calibrated` is the click rate as the best-fitting (least squares) function
+    that never falls as the probability rises, fitted for each group by itself.
+
+    Rows are counted per probability first. The fit sorts those counts across the cluster, and
+    only the steps of each partition's function reach Spark's driver."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(label).isNotNull() & F.col(probability).isNotNull()).groupBy(group, probability).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("clicks"),
+    ).withColumn("_rate", F.col("clicks") / F.col("rows")).checkpoint()
+    regression = IsotonicRegression(featuresCol=probability, labelCol="_rate", weightCol="rows",
+                                    predictionCol="calibrated")
+    result = counts.withColumn("calibrated", F.lit(0.0)).where(F.lit(False))
+    for name, in counts.select(group).distinct().collect():
+        own = counts.where(F.col(group).eqNullSafe(F.lit(name)))
+        result = result.unionByName(regression.fit(own).transform(own))
+    return result.drop("_rate")

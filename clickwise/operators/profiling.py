@@ -19,6 +19,7 @@ from clickwise.functions import taxonomy
 from clickwise.functions.cleaning import empty_after_trim, label_to_int
 from clickwise.operators.dictionaries import category_value_counts
 from clickwise.schema import CATEGORY_COLUMNS, FEATURES
+from clickwise.workspace import ensure_checkpoint_dir
 
 
 def ctr_by_category(clean: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -50,6 +51,31 @@ def approx_category_cardinality(clean: DataFrame, columns: Sequence[str] = CATEG
     return row.selectExpr(f"stack({len(columns)}, {stacked}) AS (column, approx_distinct)")
 
 
+def category_drift(trained: DataFrame, landed: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """(column, scored_rows, null_rows, unseen_rows, unseen_values, shift): how the categories of
+    `landed` differ from those of `trained`, both cleaned. Unseen values are non-null and in no
+    trained row. `shift` is half the sum of the differences between the two sides' shares of
+    every value, null included: 0 for equal distributions, 1 for disjoint ones, and null if a
+    side has no rows."""
+    none = F.lit(0).cast("bigint")
+    values = category_value_counts(trained, columns).withColumn("landed", none).withColumnRenamed("rows", "trained") \
+        .unionByName(category_value_counts(landed, columns).withColumn("trained", none)
+                     .withColumnRenamed("rows", "landed")) \
+        .groupBy("column", "value").agg(F.sum("trained").alias("trained"), F.sum("landed").alias("landed"))
+    ensure_checkpoint_dir(trained.sparkSession)
+    values = values.checkpoint()
+    # One row per column.
+    totals = values.groupBy("column").agg(F.sum("trained").alias("_trained"), F.sum("landed").alias("_landed"))
+    unseen = F.col("value").isNotNull() & (F.col("trained") == 0)
+    difference = F.abs(F.try_divide(F.col("trained"), F.col("_trained")) - F.try_divide(F.col("landed"), F.col("_landed")))
+    return values.join(F.broadcast(totals), "column").groupBy("column").agg(
+        F.sum("landed").alias("scored_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("landed")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(unseen, F.col("landed")).otherwise(0)).alias("unseen_rows"),
+        F.count_if(unseen).alias("unseen_values"),
+        (F.sum(difference) / 2).alias("shift"))
+
+
 def interest_code_counts(impressions: DataFrame, vocabulary_name: str = "complete") -> DataFrame:
     """(code, rows, clicks, in_vocabulary) for every interest token sent: tokens are
     comma-separated and trimmed, empty ones dropped, counted once per row."""

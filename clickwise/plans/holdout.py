@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from clickwise.functions.hashing import in_first_fraction
 from clickwise.operators.balance import require_two_classes
 from clickwise.operators import classifiers as K
-from clickwise.operators.evaluation import confusion_counts, metrics_from_confusion, pair_counts
+from clickwise.operators.evaluation import (confusion_counts, metrics_from_confusion, pair_counts,
+                                            summary_metrics)
 from clickwise.plans.features import PreparedFeatures, encode_with, prepare_features
 from clickwise.schema import FEATURES
 
@@ -120,6 +121,24 @@ def bayes_holdout_evaluation(impressions: DataFrame, seed: int = 1234,
     return out
 
 
+def evaluate_saved_forest(impressions: DataFrame, path: str, seed: int = 123, fraction: float = 0.8,
+                          max_categories: int = 100) -> DataFrame:
+    """Train a forest on feature slots re-coded as categories, save label index, re-coding, forest
+    and label decoding as one model at `path`/model, and score the test side with the reloaded
+    copy: (impid, label, probability, prediction, predictedLabel). The test metrics are saved as
+    a table at `path`/metrics."""
+    split = prepare_split(impressions, seed, fraction)
+    # Bins need only cover the re-coded slots and their category for new values.
+    model = K.fit_forest(split.train, max_bins=max_categories + 1, index_features=True, max_categories=max_categories)
+    K.save_model(model, f"{path}/model")
+    scored = K.scores(K.load_model("forest", f"{path}/model"), split.test)
+    clicked = F.col("probability") > 0.5
+    scored = scored.select("impid", "label", "probability", clicked.cast("double").alias("prediction"),
+                           clicked.cast("int").cast("string").alias("predictedLabel"))
+    summary_metrics(scored).write.parquet(f"{path}/metrics")
+    return scored
+
+
 def compare_classifiers(impressions: DataFrame, seed: int = 123, fraction: float = 0.8,
                         families=("logistic", "forest", "bayes", "perceptron")) -> DataFrame:
     """Train each family on one split and compare holdout metrics: (model, test_rows,
