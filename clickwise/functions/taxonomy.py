@@ -110,7 +110,9 @@ def interest_slots(interests: Column, vocabulary_name: str = "legacy",
 
 def slots_to_flags(slots: Column, width: int) -> Column:
     """Dense array of `width` doubles: 1.0 at the given slots, else 0.0."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.when(F.array_contains(slots, i), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+    def flags(found: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                           lambda i: F.when(F.array_contains(found, i), F.lit(1.0)).otherwise(F.lit(0.0)))
+
+    # As an array's only element, the slots are worked out once per row and not once per flag.
+    return F.transform(F.array(slots), flags)[0]
