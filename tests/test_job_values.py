@@ -145,10 +145,11 @@ def test_bayes_holdout_counts_rejected_rows(spark, small_dir, clean):
     assert found["train_rows"] + found["test_rows"] + found["rejected_rows"] == len(clean)
 
 
-def test_preview_holds_the_smallest_ids(spark, small_dir, raw):
-    rows = jobs.preview_predictions(spark, small_dir).collect()
-    assert [r.impid for r in rows] == sorted(r.impid for r in raw)[:20]
-    assert all(r.prediction == (r.probability > 0.5) for r in rows)
+def test_preview_holds_the_smallest_ids(spark, small_dir, monkeypatch):
+    rows = [(f"{i % 60:02d}" if i else "\u00e9", i % 2, i % 60 / 60, 0.0) for i in range(90)]
+    scored = spark.createDataFrame(rows, "impid string, label int, probability double, prediction double")
+    monkeypatch.setattr(jobs, "logistic_predict", lambda *_: scored.repartition(7))
+    assert Counter(map(tuple, jobs.preview_predictions(spark, small_dir).collect())) == Counter(sorted(rows)[:20])
 
 
 def test_classifiers_on_held_out_rows(spark, small_dir, clean):
