@@ -1,114 +1,189 @@
-"""Documents scored by the cross-entropy difference of two n-gram models.
+"""Documents scored by the cross-entropy difference of two word n-gram models.
 
 A target model learns from texts of the wanted kind, a background model from the whole
-corpus. Both predict each byte (A-Z lower-cased) from the three before it and count the same
-vocabulary of hashed n-grams, a fixed number of slots. The background's counts are scaled to
-the target's total, so that both are smoothed alike. The difference of their losses per byte
+corpus. Both predict each word (A-Z lower-cased) from those before it and share one
+vocabulary, all words and word runs of the corpus. The difference of their losses per word
 is low for documents that resemble the target more than the corpus.
+
+The counts are never gathered in one place. Texts are read in blocks. A block sends each of
+its n-grams once, in order of their hashes, to the part of the hash range that adds them up,
+and gets back the totals of just these. So the table of counts grows with the corpus, while
+a task holds one block or one part.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.words import text_buffer
+from clickwise.llm.words import mix, text_buffer, word_hashes
 
-ORDER = 4
-SLOT_BITS = 21
+BLOCK_BYTES = 1 << 24
+PART_BYTES = 1 << 24
 SMOOTHING = 5.0
-SLICE_BYTES = 1 << 19
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
-
-
-def _slots(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Slices of the texts: the text and the position in it of each byte, and for n = 1 to 4
-    the slots of the n-grams that end there (meaningless where the text has no n bytes yet)."""
-    for a in range(0, len(data), SLICE_BYTES):
-        b = min(len(data), a + SLICE_BYTES)
-        at = np.arange(a, b)
-        text = np.searchsorted(offsets, at, "right") - 1
-        lead = min(a, ORDER - 1)
-        codes = _LOWER[data[a - lead:b]]
-        gram, slots = np.zeros(len(codes), np.uint64), []
-        for n in range(ORDER):
-            gram[n:] |= codes[:len(codes) - n] << np.uint64(8 * n)
-            hashed = (gram + np.uint64((n + 1) << 40)) * np.uint64(0x9E3779B97F4A7C15)
-            slots.append((hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)[lead:])
-        yield text, at - offsets[text], slots
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all n-grams of the partition, one row per slot that occurs."""
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
+# The target model's share of the background's estimate, which bounds what an unseen n-gram costs.
+BACKGROUND_SHARE = 0.2
+_NOTHING = np.zeros(1, np.uint64)  # the n-gram without words: it occurs before every word
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SCHEMA = "part int, block string, wanted boolean, keys binary, counts binary, target binary, texts binary, ids array<long>"
+_FIELDS = pa.schema([("part", pa.int32()), ("block", pa.string()), ("wanted", pa.bool_()), ("keys", pa.binary()),
+                     ("counts", pa.binary()), ("target", pa.binary()), ("texts", pa.binary()),
+                     ("ids", pa.list_(pa.int64()))])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit integers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows (id, text) in blocks of about BLOCK_BYTES of text; no text is divided."""
+    held, size = [], 0
     for batch in batches:
-        for _, place, slots in _slots(*text_buffer(batch.column(0))):
-            for n, own in enumerate(slots):
-                counts += np.bincount(own[place >= n], minlength=len(counts))
-    used = np.flatnonzero(counts)
-    for a in range(0, len(used), 100_000):
-        part = used[a:a + 100_000]
-        yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(counts[part])], names=["slot", "n"])
-
-
-def ngram_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Occurrences of every n-gram slot over all texts. Partitions count on their own; sums per
-    slot follow, so what reaches the driver is bounded by the number of slots."""
-    rows = (texts.select(text_col).mapInArrow(_count, "slot int, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(1 << SLOT_BITS, np.float32)
-    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def _loss(counts: np.ndarray, total: float, place: np.ndarray, slots: list[np.ndarray],
-          before: list[np.ndarray]) -> np.ndarray:
-    """Negative log-probability of each byte. An n-gram's estimate is smoothed by that of the
-    next shorter one; a text's first bytes have only short ones."""
-    chance = (counts[slots[0]] + np.float32(SMOOTHING / 256)) / np.float32(total + SMOOTHING)
-    for n in range(1, ORDER):
-        longer = (counts[slots[n]] + SMOOTHING * chance) / (np.maximum(counts[before[n - 1]], counts[slots[n]]) + SMOOTHING)
-        chance = np.where(place >= n, longer, chance)
-    return -np.log(chance)
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
-    """(id_col, n_bytes, target_loss, background_loss, score) for every row of `docs`.
-
-    The losses are mean nats per byte under the model of `target` (text_col) and of all of
-    `docs`; `score` is the first less the second. Null and empty texts have no loss and a null
-    score. Repeated rows count each time and get the same score each. With an empty `target`
-    its model is uniform. Other columns are ignored.
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        a = 0
+        while a < batch.num_rows:
+            before = int(ends[a - 1]) if a else 0
+            b = max(a + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size, "right")))
+            held.append(batch.slice(a, b - a))
+            size += int(ends[min(b, batch.num_rows) - 1]) - before
+            a = b
+            if size >= BLOCK_BYTES or a < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _grams(words: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each word's position in its text, and for n = 1 to `order` the hashes of the n-grams that
+    end at the words from position n - 1 on."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    gram, found = words, [words]
+    for n in range(1, order):
+        longer = np.zeros_like(words)
+        longer[1:] = mix(gram[:-1] * _MULTIPLIER + words[1:])
+        gram = longer
+        found.append(gram[place >= n])
+    return place, found
+
+
+def _send(parts: int, order: int, wanted: bool):
+    """Every block's n-grams and their counts by part; for texts to be scored also their words."""
+    step = -(-(1 << 64) // parts)
+    cuts = np.array([step * k for k in range(1, parts)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in enumerate(_blocks(batches)):
+            words, bounds = word_hashes(*text_buffer(rows.column(1).combine_chunks()))
+            keys, counts = np.unique(np.concatenate([_NOTHING, *_grams(words, bounds, order)[1]]), return_counts=True)
+            counts[0] += len(words) - 1
+            # Named by its content too, so that answers to another reading of the rows never mix with these.
+            block = f"{TaskContext.get().partitionId()}-{number}-{zlib.crc32(keys)}"
+            edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+            sent = [{"part": k, "block": block, "wanted": wanted, "keys": _pack(np.diff(keys[a:b], prepend=_NOTHING)),
+                     "counts": _pack(counts[a:b])} for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            if not wanted:
+                known, place, often = np.unique(words, return_inverse=True, return_counts=True)
+                common = np.argsort(-often, kind="stable")
+                rank = np.empty(len(known), np.int64)
+                rank[common] = np.arange(len(known))
+                sent.append({"part": zlib.crc32(block.encode()) % parts, "block": block, "keys": _pack(known[common]),
+                             "counts": _pack(np.diff(bounds)), "texts": _pack(rank[place]),
+                             "ids": rows.column(0).to_pylist()})
+            yield pa.RecordBatch.from_pylist(sent, schema=_FIELDS)
+    return run
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """For the n-grams that each block sent to this part, their counts in the corpus and the target."""
+    own = rows.to_pylist()
+    sent = [r for r in own if r["texts"] is None]
+    answers = [r for r in own if r["texts"] is not None]
+    if sent:
+        keys = [np.cumsum(_unpack(r["keys"]), dtype=np.uint64) for r in sent]
+        ends = np.cumsum([len(k) for k in keys])
+        known, place = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.zeros((2, len(known)), np.int64)
+        for r, end, k in zip(sent, ends, keys):  # a block has each n-gram once
+            totals[int(r["wanted"]), place[end - len(k):end]] += _unpack(r["counts"]).astype(np.int64)
+        for r, end, k in zip(sent, ends, keys):
+            if not r["wanted"]:
+                at = place[end - len(k):end]
+                answers.append(r | {"keys": None, "counts": _pack(totals[0, at]), "target": _pack(totals[1, at])})
+    return pa.Table.from_pylist(answers, schema=_FIELDS)
+
+
+def _estimates(counts: np.ndarray, place: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
+    """Each word's probability. An n-gram's estimate is smoothed by that of the next shorter one."""
+    before = counts[grams[0]]
+    chance = before / max(1.0, counts[0])
+    for n in range(1, len(grams)):
+        at = np.flatnonzero(place >= n)
+        longer = np.zeros(len(place))
+        longer[at] = counts[grams[n]]
+        chance[at] = (longer[at] + SMOOTHING * chance[at]) / (before[at - 1] + SMOOTHING)
+        before = longer
+    return chance
+
+
+def _score(order: int):
+    def run(rows: pa.Table) -> pa.Table:
+        own = sorted(rows.to_pylist(), key=lambda r: (r["texts"] is None, r["part"]))
+        texts, answers = own[0], own[1:]
+        if texts["texts"] is None:
+            raise RuntimeError("the texts changed while they were read")
+        sizes = _unpack(texts["counts"]).astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        place, grams = _grams(_unpack(texts["keys"])[_unpack(texts["texts"]).astype(np.int64)], bounds, order)
+        keys, at = np.unique(np.concatenate([_NOTHING, *grams]), return_inverse=True)
+        common, wanted = (np.concatenate([_unpack(r[name]) for r in answers]).astype(np.float64)
+                          for name in ("counts", "target"))
+        if len(common) != len(keys):
+            raise RuntimeError("the texts changed while they were read")
+        grams = np.split(at[1:], np.cumsum([len(g) for g in grams])[:-1])
+        background = _estimates(common, place, grams)
+        target = background
+        if wanted[0]:
+            target = BACKGROUND_SHARE * background + (1 - BACKGROUND_SHARE) * _estimates(wanted, place, grams)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        losses = [np.bincount(text, -np.log(p), len(sizes)) / np.maximum(sizes, 1) for p in (target, background)]
+        return pa.table([pa.array(texts["ids"], pa.int64()), pa.array(sizes), *[
+            pa.array(x, mask=sizes == 0) for x in (*losses, losses[0] - losses[1])]],
+            names=["id", "n_words", "target_loss", "background_loss", "score"])
+    return run
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             order: int = 2) -> DataFrame:
+    """(id_col, n_words, target_loss, background_loss, score) for every row of `docs`.
+
+    The losses are mean nats per word under the model of `target` (text_col) and of all of
+    `docs`; `score` is the first less the second. The models count runs of up to `order` words.
+    Null, empty and blank texts have no loss and a null score. Repeated rows count each time and
+    get the same score each. With an empty `target` both models are the same. Other columns are
+    ignored.
     """
-    wanted, common = ngram_counts(target, text_col), ngram_counts(docs, text_col)
-    # Every byte adds one n-gram of each order, but for the first bytes of a text.
-    totals = float(wanted.sum()) / ORDER, float(common.sum()) / ORDER
-    if totals[0] and totals[1]:
-        common *= np.float32(totals[0] / totals[1])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(1))
-            sums = np.zeros((2, batch.num_rows))
-            tail = [np.zeros(1, np.int64)] * ORDER  # slots of the byte before the slice
-            for text, place, slots in _slots(data, offsets):
-                before = [np.concatenate([t, s[:-1]]) for t, s in zip(tail, slots)]
-                tail = [s[-1:] for s in slots]
-                for k, counts in enumerate((wanted, common)):
-                    sums[k] += np.bincount(text, _loss(counts, totals[0], place, slots, before), batch.num_rows)
-            size = np.diff(offsets)
-            means = sums / np.maximum(size, 1)
-            none = size == 0
-            yield pa.record_batch([batch.column(0), pa.array(size), *[
-                pa.array(m, mask=none) for m in (means[0], means[1], means[0] - means[1])]],
-                names=["id", "n_bytes", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        score, "id long, n_bytes long, target_loss double, background_loss double, score double").withColumnRenamed(
-        "id", id_col)
+    rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col))).first()
+    more = target.count() / max(1, rows)  # the target's texts are taken to be as long as the others
+    parts = max(1, math.ceil((size or 0) * (1 + more) * order / 2 / PART_BYTES))
+    sent = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_send(parts, order, False), _SCHEMA).union(
+        target.select(F.lit(None).cast("long"), F.col(text_col)).mapInArrow(_send(parts, order, True), _SCHEMA))
+    return sent.groupBy("part").applyInArrow(_add_up, _SCHEMA).groupBy("block").applyInArrow(
+        _score(order), "id long, n_words long, target_loss double, background_loss double, score double"
+    ).withColumnRenamed("id", id_col)
