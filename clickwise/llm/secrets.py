@@ -5,6 +5,8 @@ strings. Any other long string that follows a sensitive word is a candidate. It
 by how many bytes it adds when zstandard compresses it after its surroundings, primed with
 a dictionary of identifiers that are common near such words. A name or path that the
 surroundings or the dictionary know costs little; a random key costs nearly its length.
+Strings that may be keys are left out of the surroundings, so that no key is known from
+being used twice or from standing near others.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]++")
 _HEX = re.compile(r"[0-9a-f]{32,}+")
 _SENSITIVE = re.compile(r"(?:passw|secret|token|api.?key|private.?key|credential|auth|bearer)", re.I | re.A)
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}+")
+# Words and short numbers between separators. Any other long string may be a key.
+_NAME = re.compile(r"[_/=+-]*+(?:(?:[A-Za-z]{1,12}+|[0-9]{1,4}+)(?:[_/=+-]++|\Z))++")
 _IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{3,}"
 AFTER, AROUND = 64, 200
 
@@ -53,6 +57,11 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
                 yield m.span()
 
 
+def without_keys(text: str) -> str:
+    """The text with blanks, as many, in place of long strings that may be keys."""
+    return _STRING.sub(lambda m: m.group() if _NAME.fullmatch(m.group()) else " " * len(m.group()), text)
+
+
 def novelty(candidate: str, around: str, dictionary: bytes) -> float:
     """Bytes that the candidate adds to its compressed surroundings, per byte."""
     prime = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
@@ -76,10 +85,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = text or ""
                 spans = certain_spans(text)
                 certain.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
+                found = [(s, e) for s, e in candidates(text) if not any(a < e and s < b for _, a, b in spans)]
+                plain = without_keys(text) if found else text
                 possible.append([
                     {"start": s, "end": e, "string": text[s:e],
-                     "around": text[max(0, s - AROUND):s] + " " + text[e:e + AROUND]}
-                    for s, e in candidates(text) if not any(a < e and s < b for _, a, b in spans)])
+                     "around": plain[max(0, s - AROUND):s] + " " + plain[e:e + AROUND]} for s, e in found])
             yield pa.record_batch([batch.column(0), pa.array(certain, pa.list_(_SPAN)),
                                    pa.array(possible, pa.list_(_CANDIDATE))], names=["id", "certain", "possible"])
 
