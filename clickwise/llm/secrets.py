@@ -91,7 +91,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     {"start": s, "end": e, "string": text[s:e],
                      "around": plain[max(0, s - AROUND):s] + " " + plain[e:e + AROUND]} for s, e in found])
             yield pa.record_batch([batch.column(0), pa.array(certain, pa.list_(_SPAN)),
-                                   pa.array(possible, pa.list_(_CANDIDATE))], names=["id", "certain", "possible"])
+                                   pa.array(possible, pa.list_(_CANDIDATE)), batch.column(2)],
+                                  names=["id", "certain", "possible", "digest"])
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_novelty: float = 0.7,
@@ -101,14 +102,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     `added` holds candidates of kind `novel` that mix letters and digits, overlap no certain
     span and add at least `least_novelty` compressed bytes per byte. The identifier dictionary
-    keeps the `dictionary_words` most common identifiers near candidates. Null and empty texts
+    keeps the `dictionary_words` identifiers that occur near candidates in most distinct texts. Null and empty texts
     have no spans; repeated rows get the same spans each. Other columns are ignored.
     """
-    scanned = written(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
+    scanned = written(docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(text_col)).mapInArrow(
         _scan, f"id long, certain array<{_SQL_SPAN}>, "
-               "possible array<struct<start: int, end: int, string: string, around: string>>"), "secrets")
-    around = scanned.select(F.inline("possible")).select(F.explode(F.array_distinct(
-        F.regexp_extract_all("around", F.lit(_IDENTIFIER), 0))).alias("word"))
+               "possible array<struct<start: int, end: int, string: string, around: string>>, digest long"),
+        "secrets")
+    around = scanned.select("digest", F.inline("possible")).select("digest", F.explode(
+        F.regexp_extract_all("around", F.lit(_IDENTIFIER), 0)).alias("word")).distinct()  # once per distinct text
     common = (around.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .orderBy(F.desc("n"), "word").limit(dictionary_words).collect())
     dictionary = " ".join(r["word"] for r in reversed(common)).encode()  # the commonest last, where zstandard looks first
