@@ -3,7 +3,7 @@
 Rotations learned from a sample turn vectors into balanced binary codes: each alternates
 between rounding the rotated sample to signs and finding the rotation that best fits them.
 Each hash table takes some bits of the codes as its key, as many as leave about 256 vectors
-per key; the number of tables follows from the wanted recall. Vectors that share a key in
+per key; the number of tables follows from the wanted recall and the angles after centring. Vectors that share a key in
 any table are compared by their original components in double precision. A pair counts in
 the first table that brings it together, so pairs are never listed or made distinct.
 """
@@ -37,6 +37,22 @@ def learn_rotation(sample: np.ndarray, bits: int, seed: int, rounds: int = 30) -
     return projection @ rotation
 
 
+def tables_needed(sample: np.ndarray, mean: np.ndarray, threshold: float, width: int, recall: float) -> int:
+    """How many hash tables with keys of `width` bits bring together the wanted share of pairs right
+    at the threshold. Codes are made of centred vectors. Where vectors share a direction, centring
+    shortens them and widens the angle of a pair, so each needs more tables."""
+    squared = np.maximum(((sample - mean) ** 2).sum(axis=1), 1e-12)
+    cosine = np.clip(1 - (1 - threshold) / squared, 0, 1)
+    apart = 1 - (1 - np.arccos(cosine) / math.pi) ** width
+    low, high = 0, 1
+    while 1 - (apart ** high).mean() < recall:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if 1 - (apart ** middle).mean() >= recall else (middle, high)
+    return high
+
+
 def _unit(batch_column: pa.Array) -> np.ndarray | None:
     """A vector's components at unit length in double precision, or None if it has no direction."""
     if batch_column is None or not len(batch_column) or any(v is None for v in batch_column):
@@ -112,8 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         sample = np.stack([np.frombuffer(r) for r in rows])
         mean = sample.mean(axis=0)
         width = max(1, math.ceil(math.log2(max(2, total / PER_KEY))))
-        agree = (1 - math.acos(threshold) / math.pi) ** width
-        tables = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
+        tables = tables_needed(sample, mean, threshold, width, recall)
         per_code = max(1, sample.shape[1] // width)
         rotation = np.hstack([learn_rotation(sample - mean, per_code * width, seed)[:, :per_code * width]
                               for seed in range(-(-tables // per_code))])[:, :tables * width]
