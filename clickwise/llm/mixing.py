@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +20,38 @@ from pyspark.sql import functions as F
 from clickwise.llm.components import written
 
 WORD_FEATURES = 4096
+LEAST_PER_DOMAIN = 100
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str, domain_col: str,
                       max_labelled: int) -> tuple[DataFrame, list[str]]:
-    """(id, tokens, p) for every row of `docs`, p being the posterior over the returned
-    domains, learned from about `max_labelled` rows of `labelled` chosen by a hash of the id."""
+    """(id, tokens, p) for every row of `docs`, p being the posterior over the returned domains,
+    which are all that `labelled` has. It is learned from about `max_labelled` rows chosen by a
+    hash of the id, and more of rare domains, weighted by the rows that they stand for."""
     def words(df: DataFrame, *more: Column) -> DataFrame:
         found = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+"), "")
         return df.select(F.col(id_col).cast("long").alias("id"), found.alias("words"), *more)
 
-    known = labelled.where(F.col(domain_col).isNotNull())
-    share = min(1.0, max_labelled / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = written(words(sample, F.col(domain_col).cast("string").alias("domain")), "labelled-words")
-    domains = [r["domain"] for r in sample.select("domain").distinct().orderBy("domain").collect()]
+    domain = F.col(domain_col).cast("string")
+    known = labelled.where(domain.isNotNull())
+    sizes = {r["domain"]: r["n"] for r in known.groupBy(domain.alias("domain")).agg(
+        F.count(F.lit(1)).alias("n")).orderBy("domain").collect()}
+    domains, total = list(sizes), sum(sizes.values())
+    if domains:
+        share = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (
+            d, min(1.0, max(max_labelled / total, LEAST_PER_DOMAIN / n)))])[domain]
+        sample = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < share * float(1 << 40))
+        sample = written(words(sample, domain.alias("domain"), (1 / share).alias("weight")), "labelled-words")
     target = words(docs).withColumn("tokens", F.size("words").cast("double"))
     if len(domains) < 2:
         return written(target.select("id", "tokens", 
                                      F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("p")),
                        "posteriors"), domains
     model = Pipeline(stages=[
-        StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="skip"),
+        StringIndexerModel.from_labels(domains, inputCol="domain", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4),
+        LogisticRegression(family="multinomial", maxIter=30, regParam=1e-4, weightCol="weight"),
     ]).fit(sample)
     for stage in model.stages[1:]:
         target = stage.transform(target)
@@ -58,7 +65,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame | None = None, targets: di
     """(id_col, tokens, domain, posterior, rate, copies) for every row of `docs`.
 
     `rate` is how often to use the document and `copies` that number made whole, the fraction
-    being settled by a hash of the id. `targets` are the domains' weights; without them a
+    being settled by a hash of the id. `targets` are the domains' weights, and one
+    that no labelled row has is an error; without them a
     domain's present share to the power 1 - `evenness` is taken. `total_tokens` defaults to the
     present total, or, where `least_rate` keeps documents from being left out, to the smallest
     total that needs no domain to shrink below that rate. `labelled` defaults to the rows of
@@ -69,6 +77,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame | None = None, targets: di
     """
     posteriors, domains = domain_posteriors(docs, docs if labelled is None else labelled, id_col, text_col,
                                             domain_col, max_labelled)
+    if domains and (unknown := sorted(set(targets or ()) - set(domains))):
+        raise ValueError(f"no labelled row has the target domains {unknown}")
     at = range(len(domains))
     present = posteriors.agg(F.count(F.lit(1)), *[F.sum(F.col("tokens") * F.col("p")[k]) for k in at]).first()[1:]
     rate: Column = F.lit(1.0)

@@ -212,6 +212,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixing_rates(docs.limit(0)).count() == 0
 
 
+def test_mixing_honours_rare_domains_and_refuses_unknown_ones(spark):
+    words = {"en": "the and of", "de": "der die und", "fr": "le la et"}
+    rows = [(i, " ".join([words[d]] * 20), d) for i in range(600) for d in ["fr" if i < 3 else "de" if i % 4 == 0 else "en"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rates = mixing_rates(docs, targets={"en": 0.5, "de": 0.4, "fr": 0.1}, max_labelled=10)
+    assert rates.where("domain = 'fr'").agg(F.sum(F.col("rate") * F.col("tokens"))).first()[0] == pytest.approx(3600, rel=0.1)
+    with pytest.raises(ValueError, match="it"):
+        mixing_rates(docs, targets={"en": 0.5, "it": 0.5})
+
+
 def test_pipeline_keeps_columns_and_leaves_no_copies(spark, small_dir):
     from corpus_pipeline import STAGES
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
