@@ -1,48 +1,28 @@
 """Exact deduplication against a persistent digest index.
 
-The index is a table of text digests, bucketed and sorted by digest. A new batch of
-documents is reduced to one row per distinct text, and a sort-merge anti-join with the
-index, which needs no shuffle or sort of the index, finds the texts it lacks. Those are
+The index holds the digests of all texts seen, bucketed and sorted by digest. A new batch of
+documents is reduced to one row per distinct text, and a sort-merge anti-join with the index,
+which is read in order without a shuffle or a sort, finds the texts it lacks. Those are
 appended. Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import written
+from clickwise.llm.sorted_runs import SortedRuns, in_file_order
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-class DigestIndex:
-    """Digests of all texts seen so far, each with the id of the document that stays.
-
-    `path` is a folder in shared storage; an index written there earlier is opened again and
-    must be opened with the same number of `buckets`. Choose them so that one bucket of the
-    full index fits a task."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int):
-        self.spark, self.buckets = spark, buckets
-        self.name = f"digest_index_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
-
-    def table(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def append_new(self, texts: DataFrame) -> None:
-        """Append the rows of `texts` (digest, keep_id), one per digest, that the index lacks."""
-        dealt = texts.select("digest", "keep_id").repartition(self.buckets, "digest")
-        new = dealt.join(self.table().hint("merge"), "digest", "left_anti")
-        written(new, "new-digests").repartition(self.buckets, "digest").write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+def digest_index(spark: SparkSession, path: str, buckets: int) -> SortedRuns:
+    """The index in the folder `path`: every text's digest with the id of the document that stays."""
+    return SortedRuns(spark, path, "keep_id", buckets)
 
 
-def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
+def exact_duplicates(docs: DataFrame, index: SortedRuns, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """(id_col, keep_id, group_size, kept, text_sha256) for every row of `docs`; the texts that
     `index` lacks are added to it.
@@ -62,10 +42,12 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id"
         F.max(F.struct("length", (-F.col("id")).alias("id"))).alias("best"),
         F.count(F.lit(1)).alias("group_size")).select("digest", (-F.col("best.id")).alias("keep_id"), "group_size"),
         "texts")
-    index.append_new(groups)
-    # Written, so that both sides of the last join are shuffled for it alone: only then does
-    # adaptive execution split a text with many copies.
-    settled = written(groups.drop("keep_id").join(index.table(), "digest"), "settled-texts")
+    with in_file_order(docs.sparkSession):
+        new = written(index.never_met(groups), "new-texts")
+        # Written, so that both sides of the last join are shuffled for it alone: only then does
+        # adaptive execution split a text with many copies.
+        settled = written(new.unionByName(index.met(groups.drop("keep_id"))), "settled-texts")
+    index.add(new.select("digest", "keep_id"))
     return digests.join(settled, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

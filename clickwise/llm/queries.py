@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.exact_duplicates import DigestIndex, exact_duplicates
+from clickwise.llm.exact_duplicates import digest_index, exact_duplicates
+from clickwise.llm.hard_negatives import mine_hard_negatives
 from clickwise.llm.language_models import cross_entropy_difference
 from clickwise.llm.mixing import mixing_rates
 from clickwise.llm.near_duplicates import near_duplicate_components
@@ -16,9 +17,11 @@ from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from clickwise.llm.personal_data import find_personal_data
 from clickwise.llm.quality import grade_documents, train_grade_model
+from clickwise.llm.repeated_lines import drop_repeated_lines, line_runs
 from clickwise.llm.repeated_passages import remove_repeated_passages
 from clickwise.llm.secrets import KINDS as SECRET_KINDS
 from clickwise.llm.secrets import find_secrets
+from clickwise.llm.sorted_runs import SortedRuns
 from clickwise.workspace import fresh_path
 
 # Grades of the quality model: unusable text, usable but toxic, clean.
@@ -34,9 +37,9 @@ def tokenizer_path(folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 
-def new_digest_index(spark: SparkSession) -> DigestIndex:
+def new_digest_index(spark: SparkSession) -> SortedRuns:
     """An empty index in the shared folder, with as many buckets as shuffles have partitions."""
-    return DigestIndex(spark, fresh_path(spark, "digest-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return digest_index(spark, fresh_path(spark, "digest-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +109,21 @@ def clean_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without passages of 200 bytes that occur elsewhere too?"""
     return remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the long lines that five or more documents share?"""
+    runs = line_runs(spark, fresh_path(spark, "line-runs"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return drop_repeated_lines(_table(spark, data_dir, "documents"), runs)
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings of other labels score nearly as high with an anchor as its own kind does?
+
+    Every hundredth id is an anchor. Components are scaled to whole numbers, so that scores are
+    exact. Every seventh id takes the next label, which mixes kinds that are otherwise far apart."""
+    rows = _table(spark, data_dir, "embeddings").where(
+        "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))").select(
+        "vec_id", F.expr("transform(embedding, x -> floor(256 * CAST(x AS DOUBLE)))").alias("embedding"),
+        F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"))
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import connected_components
-from clickwise.llm.exact_duplicates import DigestIndex, exact_duplicates
+from clickwise.llm.exact_duplicates import digest_index, exact_duplicates
 from clickwise.llm.mixing import mixing_rates
 from clickwise.llm.near_duplicates import near_duplicate_components
 from clickwise.llm.packing import pack_documents, plan_packing
@@ -77,7 +77,8 @@ def test_components_of_chains_stars_and_repeated_links(spark):
 
 
 def test_exact_duplicates_keep_the_longest_then_first(spark, texts):
-    index = DigestIndex(spark, fresh_path(spark, "digest-index"), 4)
+    path = fresh_path(spark, "digest-index")
+    index = digest_index(spark, path, 4)
     got = exact_duplicates(table(spark, texts), index).collect()
     groups = defaultdict(list)
     digest = {i: hashlib.sha256(re.sub("[\x20\x09-\x0d]", "", t or "").encode()).hexdigest() for i, t in texts.items()}
@@ -87,9 +88,11 @@ def test_exact_duplicates_keep_the_longest_then_first(spark, texts):
         (i, min(groups[d])[1], len(groups[d]), min(groups[d])[1] == i, d) for i, d in digest.items()}
 
     # A later batch meets the index, also when that is opened again.
+    index.close()
+    index = digest_index(spark, path, 4)
     later = exact_duplicates(table(spark, {900: "on e", 901: "new"}), index).collect()
     assert {(r.doc_id, r.keep_id, r.kept) for r in later} == {(900, 5, False), (901, 901, True)}
-    assert index.table().count() == len(groups) + 1
+    assert sum(run.count() for run in index.tables()) == len(groups) + 1
     assert exact_duplicates(table(spark, {}), index).count() == 0
 
 
