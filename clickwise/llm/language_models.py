@@ -19,13 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.words import mix, text_buffer, word_hashes
+from clickwise.llm.words import mix, text_blocks, text_buffer, word_hashes
 
 BLOCK_BYTES = 1 << 24
 PART_BYTES = 1 << 24
@@ -51,25 +50,6 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows (id, text) in blocks of about BLOCK_BYTES of text; no text is divided."""
-    held, size = [], 0
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        a = 0
-        while a < batch.num_rows:
-            before = int(ends[a - 1]) if a else 0
-            b = max(a + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size, "right")))
-            held.append(batch.slice(a, b - a))
-            size += int(ends[min(b, batch.num_rows) - 1]) - before
-            a = b
-            if size >= BLOCK_BYTES or a < batch.num_rows:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _grams(words: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each word's position in its text, and for n = 1 to `order` the hashes of the n-grams that
     end at the words from position n - 1 on."""
@@ -89,7 +69,7 @@ def _send(parts: int, order: int, wanted: bool):
     cuts = np.array([step * k for k in range(1, parts)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(_blocks(batches)):
+        for number, rows in enumerate(text_blocks(batches, BLOCK_BYTES)):
             words, bounds = word_hashes(*text_buffer(rows.column(1).combine_chunks()))
             keys, counts = np.unique(np.concatenate([_NOTHING, *_grams(words, bounds, order)[1]]), return_counts=True)
             counts[0] += len(words) - 1

@@ -16,6 +16,7 @@ from clickwise.llm.near_vectors import near_duplicate_vectors
 from clickwise.llm.packing import pack_documents
 from clickwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from clickwise.llm.personal_data import find_personal_data
+from clickwise.llm.phrases import collocations
 from clickwise.llm.quality import grade_documents, train_grade_model
 from clickwise.llm.repeated_lines import drop_repeated_lines, line_runs
 from clickwise.llm.repeated_passages import remove_repeated_passages
@@ -127,3 +128,8 @@ def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", F.expr("transform(embedding, x -> floor(256 * CAST(x AS DOUBLE)))").alias("embedding"),
         F.expr("IF(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"))
     return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of each language belong together, as names and set phrases do?"""
+    return collocations(_table(spark, data_dir, "documents"))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -60,19 +61,20 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and n+1 bounds: text i has words bounds[i]:bounds[i+1].
-    With `prefix`, only so many leading bytes of a word count; shorter words hash as before."""
-    word = ~_SPACE[data]
+def word_places(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-plus-one byte of all words in order, words being runs of bytes not in `gap`."""
+    word = ~gap[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     begins[inner] = word[inner]
     ends[inner - 1] = word[inner - 1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    if prefix:
-        ends = np.minimum(ends, begins + prefix)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_places(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words at the given places, which are in order."""
     out = np.empty(len(begins), np.uint64)
     i = 0
     while i < len(begins):
@@ -83,7 +85,36 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None
         start = begins[i:j] - a
         out[i:j] = (sums[ends[i:j] - a] - sums[start]) * _power_table(_INVERSE, b - a)[start]
         i = j
-    return mix(out + (ends - begins).astype(np.uint64)), np.searchsorted(begins, offsets)
+    return mix(out + (ends - begins).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and n+1 bounds: text i has words bounds[i]:bounds[i+1].
+    With `prefix`, only so many leading bytes of a word count; shorter words hash as before."""
+    begins, ends = word_places(data, offsets)
+    if prefix:
+        ends = np.minimum(ends, begins + prefix)
+    return hash_places(data, begins, ends), np.searchsorted(begins, offsets)
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows whose last column is a text, in blocks of about `size` bytes; no text is divided."""
+    held, filled = [], 0
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0)
+        ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
+        a = 0
+        while a < batch.num_rows:
+            before = int(ends[a - 1]) if a else 0
+            b = max(a + 1, int(np.searchsorted(ends, before + size - filled, "right")))
+            held.append(batch.slice(a, b - a))
+            filled += int(ends[min(b, batch.num_rows) - 1]) - before
+            a = b
+            if filled >= size or a < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
