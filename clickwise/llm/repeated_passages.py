@@ -143,21 +143,27 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
 def _divided(strings: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
     """Strings of keys with at most `most` strings, and byte ranges repeated under larger keys.
 
-    `near` and `far` bound how far before the anchor a string's passages start. A large key's
-    passages are halved by that distance; all passages of a half share more bytes around the
-    anchor, and their hash makes the new keys. At a single distance a key holds equal passages."""
+    `near` and `far` bound how far before the anchor a string's passages start. Of a large key's
+    strings, equal ones are repeated from end to end, and one of them stands for all from then on.
+    The passages of those left are halved by their distance. All passages of a half share more
+    bytes around the anchor, and their hash makes the new keys. So a passage that many texts share
+    soon shrinks to one string. At a single distance a key holds equal passages only."""
     strings = strings.withColumn("a", F.lit(0)).withColumn("b", F.lit(length - ANCHOR_BYTES))
     small, settled = [], []
     while True:
         counts = strings.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = written(strings.join(counts, "key"), "anchored-strings")
         small.append(sized.where(f"size <= {most}").select("id", "key", "start", "far", "bytes"))
-        large = sized.where(f"size > {most}")
-        settled.append(large.where("a = b").select("id", "start", (F.col("start") + length).alias("end")))
-        if large.where("a < b").isEmpty():
+        large = sized.where(f"size > {most}").withColumn("digest", F.md5("bytes"))
+        if large.isEmpty():
             break
+        same = ["key", "a", "b", "near", "far", "digest"]
+        kinds = written(large.groupBy(same).agg(F.count(F.lit(1)).alias("copies"), F.min(
+            F.struct("id", "start", "bytes")).alias("one")), "string-kinds")
+        settled.append(large.join(kinds.where("copies > 1").select(same), same).select(
+            "id", "start", (F.col("start") + F.octet_length("bytes")).alias("end")))
         middle = F.expr("CAST(floor((a + b) / 2) AS INT)")
-        halves = large.where("a < b").withColumn("half", F.explode(F.array(
+        halves = kinds.where("a < b").select("key", "near", "far", "a", "b", "one.*").withColumn("half", F.explode(F.array(
             F.struct(F.col("a").alias("a"), middle.alias("b")), F.struct((middle + 1).alias("a"), F.col("b").alias("b")))))
         strings = (halves.select("id", "key", "start", "far", "bytes", "half.a", "half.b",
                                  F.greatest("near", "half.a").alias("least"), F.least("far", "half.b").alias("most"))
@@ -166,7 +172,8 @@ def _divided(strings: DataFrame, length: int, most: int) -> tuple[DataFrame, Dat
             (F.col("start") + F.col("far") - F.col("most")).alias("start"), F.col("least").alias("near"),
             F.col("most").alias("far"), F.expr(f"substring(bytes, far - most + 1, most - least + {length})").alias("bytes"),
             "a", "b"))
-    return reduce(DataFrame.union, small), reduce(DataFrame.union, settled)
+    none = sized.where("false").select("id", "start", F.col("start").alias("end"))
+    return reduce(DataFrame.union, small), reduce(DataFrame.union, settled, none)
 
 
 def _cut(length: int):
@@ -206,14 +213,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    digests = written(docs.select(F.col(id_col).cast("long").alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")),
-                      "text-digests")
-    classes = written(digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
-                      "text-classes")
+    digest = F.unhex(F.sha2(text, 256))
+    digests = written(docs.select(F.col(id_col).cast("long").alias("id"), digest.alias("digest")), "text-digests")
+    # A text that no id names goes by a hash of its own.
+    classes = written(digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                      .withColumn("first_id", F.coalesce("first_id", F.xxhash64("digest"))), "text-classes")
 
     # One text of each kind, bucketed by id, so that the two joins below don't shuffle texts.
     name, buckets = f"passages_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    (docs.select(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(digest)).alias("id"), text.alias("text"))
      .join(classes.select(F.col("first_id").alias("id"), "copies").repartition(buckets, "id"), "id")
      .dropDuplicates(["id"]).repartition(buckets, "id")
      .write.bucketBy(buckets, "id").sortBy("id").option("path", fresh_path(spark, "passage-texts")).saveAsTable(name))

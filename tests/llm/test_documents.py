@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm.components import connected_components
+from clickwise.llm import repeated_passages
+from clickwise.llm.components import connected_components, written
 from clickwise.llm.exact_duplicates import digest_index, exact_duplicates
 from clickwise.llm.mixing import mixing_rates
 from clickwise.llm.near_duplicates import near_duplicate_components
@@ -178,6 +179,37 @@ def test_repeated_passages_equal_a_count_of_all_runs(spark, texts, per_key):
     assert remove_repeated_passages(table(spark, {})).count() == 0
 
 
+def test_repeated_rows_and_null_ids_keep_their_rows(spark):
+    rng = random.Random(2)
+    long = ["".join(rng.choice("abcdef ") for _ in range(300)) for _ in range(3)]
+    rows = [(1, long[0]), (2, long[1]), (2, long[1]), (None, long[2]), (None, long[0][:250] + "x"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [
+        (0, 0, 0), (0, 251, 250), (0, 300, 0), (1, 300, 250), (2, 300, 300), (2, 300, 300)]
+
+
+def test_a_common_passage_does_not_multiply_rows(spark, monkeypatch):
+    """Texts of their own around one passage: no later step holds more rows than the first. Were
+    every text's strings divided to the end, there would be 34 times as many."""
+    rng = random.Random(7)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(500))
+    own = ["".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(1200)]
+    sizes = []
+
+    def counted(df, purpose):
+        out = written(df, purpose)
+        if purpose == "anchored-strings":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated_passages, "written", counted)
+    got = remove_repeated_passages(table(spark, {i: t[:150] + passage + t[150:] for i, t in enumerate(own)}),
+                                   strings_per_key=100).collect()
+    assert len(got) == 1200 and all(500 <= r.n_removed < 510 for r in got)
+    assert len(sizes) > 1 and max(sizes[1:]) < sizes[0] and sum(sizes[1:]) < 5 * sizes[0]
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(500)]
