@@ -26,7 +26,7 @@ from clickwise.llm.words import hash_places, mix, text_blocks, text_buffer, word
 
 FILTER_BITS = 1 << 26
 FILTERED_WORDS = 3  # runs of up to so many words have a filter
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 _BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap aggregation
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
