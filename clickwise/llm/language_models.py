@@ -7,14 +7,13 @@ is low for documents that resemble the target more than the corpus.
 
 The counts are never gathered in one place. Texts are read in blocks. A block sends each of
 its n-grams once, in order of their hashes, to the part of the hash range that adds them up,
-and gets back the totals of just these. So the table of counts grows with the corpus, while
-a task holds one block or one part.
+and gets back the totals of just these. Its texts stay out of that and are read again. So the
+table of counts grows with the corpus, while a task holds one block or one part.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,8 +62,13 @@ def _grams(words: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarra
     return place, found
 
 
+def _name(number: int, words: np.ndarray) -> str:
+    """A block's name, by place and content, so that different readings of changed rows never mix."""
+    return f"{TaskContext.get().partitionId()}-{number}-{int(words.sum(dtype=np.uint64))}"
+
+
 def _send(parts: int, order: int, wanted: bool):
-    """Every block's n-grams and their counts by part; for texts to be scored also their words."""
+    """Every block's distinct n-grams and their counts, by part."""
     step = -(-(1 << 64) // parts)
     cuts = np.array([step * k for k in range(1, parts)], np.uint64)
 
@@ -73,39 +77,39 @@ def _send(parts: int, order: int, wanted: bool):
             words, bounds = word_hashes(*text_buffer(rows.column(1).combine_chunks()))
             keys, counts = np.unique(np.concatenate([_NOTHING, *_grams(words, bounds, order)[1]]), return_counts=True)
             counts[0] += len(words) - 1
-            # Named by its content too, so that answers to another reading of the rows never mix with these.
-            block = f"{TaskContext.get().partitionId()}-{number}-{zlib.crc32(keys)}"
-            edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-            sent = [{"part": k, "block": block, "wanted": wanted, "keys": _pack(np.diff(keys[a:b], prepend=_NOTHING)),
-                     "counts": _pack(counts[a:b])} for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-            if not wanted:
-                known, place, often = np.unique(words, return_inverse=True, return_counts=True)
-                common = np.argsort(-often, kind="stable")
-                rank = np.empty(len(known), np.int64)
-                rank[common] = np.arange(len(known))
-                sent.append({"part": zlib.crc32(block.encode()) % parts, "block": block, "keys": _pack(known[common]),
-                             "counts": _pack(np.diff(bounds)), "texts": _pack(rank[place]),
-                             "ids": rows.column(0).to_pylist()})
-            yield pa.RecordBatch.from_pylist(sent, schema=_FIELDS)
+            block, edges = _name(number, words), [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+            yield pa.RecordBatch.from_pylist(
+                [{"part": k, "block": block, "wanted": wanted, "keys": _pack(np.diff(keys[a:b], prepend=_NOTHING)),
+                  "counts": _pack(counts[a:b])} for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], schema=_FIELDS)
     return run
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every block's texts, as numbers of their words."""
+    for number, rows in enumerate(text_blocks(batches, BLOCK_BYTES)):
+        words, bounds = word_hashes(*text_buffer(rows.column(1).combine_chunks()))
+        known, place, often = np.unique(words, return_inverse=True, return_counts=True)
+        common = np.argsort(-often, kind="stable")
+        rank = np.empty(len(known), np.int64)
+        rank[common] = np.arange(len(known))
+        yield pa.RecordBatch.from_pylist([{
+            "block": _name(number, words), "keys": _pack(known[common]), "counts": _pack(np.diff(bounds)),
+            "texts": _pack(rank[place]), "ids": rows.column(0).to_pylist()}], schema=_FIELDS)
+
+
 def _add_up(rows: pa.Table) -> pa.Table:
     """For the n-grams that each block sent to this part, their counts in the corpus and the target."""
-    own = rows.to_pylist()
-    sent = [r for r in own if r["texts"] is None]
-    answers = [r for r in own if r["texts"] is not None]
-    if sent:
-        keys = [np.cumsum(_unpack(r["keys"]), dtype=np.uint64) for r in sent]
-        ends = np.cumsum([len(k) for k in keys])
-        known, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.zeros((2, len(known)), np.int64)
-        for r, end, k in zip(sent, ends, keys):  # a block has each n-gram once
-            totals[int(r["wanted"]), place[end - len(k):end]] += _unpack(r["counts"]).astype(np.int64)
-        for r, end, k in zip(sent, ends, keys):
-            if not r["wanted"]:
-                at = place[end - len(k):end]
-                answers.append(r | {"keys": None, "counts": _pack(totals[0, at]), "target": _pack(totals[1, at])})
+    sent, answers = rows.to_pylist(), []
+    keys = [np.cumsum(_unpack(r["keys"]), dtype=np.uint64) for r in sent]
+    ends = np.cumsum([len(k) for k in keys])
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros((2, len(known)), np.int64)
+    for r, end, k in zip(sent, ends, keys):  # a block has each n-gram once
+        totals[int(r["wanted"]), place[end - len(k):end]] += _unpack(r["counts"]).astype(np.int64)
+    for r, end, k in zip(sent, ends, keys):
+        if not r["wanted"]:
+            at = place[end - len(k):end]
+            answers.append(r | {"keys": None, "counts": _pack(totals[0, at]), "target": _pack(totals[1, at])})
     return pa.Table.from_pylist(answers, schema=_FIELDS)
 
 
@@ -124,7 +128,7 @@ def _estimates(counts: np.ndarray, place: np.ndarray, grams: list[np.ndarray]) -
 
 def _score(order: int):
     def run(rows: pa.Table) -> pa.Table:
-        own = sorted(rows.to_pylist(), key=lambda r: (r["texts"] is None, r["part"]))
+        own = sorted(rows.to_pylist(), key=lambda r: (r["texts"] is None, r["part"] or 0))
         texts, answers = own[0], own[1:]
         if texts["texts"] is None:
             raise RuntimeError("the texts changed while they were read")
@@ -157,13 +161,18 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     `docs`; `score` is the first less the second. The models count runs of up to `order` words.
     Null, empty and blank texts have no loss and a null score. Repeated rows count each time and
     get the same score each. With an empty `target` both models are the same. Other columns are
-    ignored.
+    ignored. `docs` is read several times and must give the same rows in the same order, as a
+    stored table does; changed rows are an error.
     """
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col))).first()
     more = target.count() / max(1, rows)  # the target's texts are taken to be as long as the others
     parts = max(1, math.ceil((size or 0) * (1 + more) * order / 2 / PART_BYTES))
-    sent = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(_send(parts, order, False), _SCHEMA).union(
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    sent = texts.mapInArrow(_send(parts, order, False), _SCHEMA).union(
         target.select(F.lit(None).cast("long"), F.col(text_col)).mapInArrow(_send(parts, order, True), _SCHEMA))
-    return sent.groupBy("part").applyInArrow(_add_up, _SCHEMA).groupBy("block").applyInArrow(
+    answers = sent.groupBy("part").applyInArrow(_add_up, _SCHEMA)
+    # The texts are read again, which is cheaper than to send them along with their n-grams. They
+    # come first in both unions, so that their partitions have the same numbers.
+    return texts.mapInArrow(_words, _SCHEMA).union(answers).groupBy("block").applyInArrow(
         _score(order), "id long, n_words long, target_loss double, background_loss double, score double"
     ).withColumnRenamed("id", id_col)
