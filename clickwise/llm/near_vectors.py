@@ -110,7 +110,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Vectors are linked when the cosine of their angle is at least `threshold`; no pair below it
     is linked, and a pair right at it is found with about the probability `recall`, closer ones
-    more surely. `n_links` counts the other rows linked directly, `component_id` is the smallest
+    more surely. With two or three components code bits depend on each other, and about 0.9 of all
+    pairs are found. `n_links` counts the other rows linked directly, `component_id` is the smallest
     id reachable, and that row is kept. Null, empty and zero vectors and those with a null or
     non-finite component are linked with nothing. Vectors of different lengths are an error.
     Repeated rows are linked rows. The rotations are learned from at most about `max_sample`
@@ -129,9 +130,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         mean = sample.mean(axis=0)
         width = max(1, math.ceil(math.log2(max(2, total / PER_KEY))))
         tables = tables_needed(sample, mean, threshold, width, recall)
-        per_code = max(1, sample.shape[1] // width)
-        rotation = np.hstack([learn_rotation(sample - mean, per_code * width, seed)[:, :per_code * width]
-                              for seed in range(-(-tables // per_code))])[:, :tables * width]
+        # A code has at most a bit per component; where a key takes more, several codes make it up.
+        per_code = max(min(width, sample.shape[1]), sample.shape[1] // width * width)
+        rotation = np.hstack([learn_rotation(sample - mean, per_code, seed)
+                              for seed in range(-(-tables * width // per_code))])[:, :tables * width]
 
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             powers = 1 << np.arange(width, dtype=np.int64)
