@@ -2,7 +2,7 @@
 
 For vocabularies that drop white space and never merge across it, the ids of a text are
 the ids of its words in order. Each process keeps the ids of the words it has met, so the
-tokenizer itself only sees new ones.
+tokenizer itself only sees new ones. The memory for that is bounded, however long the words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 200_000_000  # about a million ordinary words
+_ENTRY_BYTES = 150  # what a word takes besides its characters and ids
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
 
@@ -24,6 +25,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._size = 0
 
     @classmethod
     def load(cls, path: str) -> "WordTokenizer":
@@ -35,11 +37,12 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*split).difference(self._known)) if split else []
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known = {}
-            new = list(set().union(*split))
         self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._size += sum(_ENTRY_BYTES + 4 * len(word) + len(self._known[word]) for word in new)
+        if self._size > CACHED_BYTES:
+            self._known, self._size = {}, 0
+        return encoded
 
     def _learn(self, words: list[str]) -> None:
         for a in range(0, len(words), 2000):

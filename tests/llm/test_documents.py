@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import repeated_passages
+from clickwise.llm import repeated_passages, tokens
 from clickwise.llm.components import connected_components, written
 from clickwise.llm.exact_duplicates import digest_index, exact_duplicates
 from clickwise.llm.mixing import mixing_rates
@@ -270,3 +270,14 @@ def test_pipeline_keeps_columns_and_leaves_no_copies(spark, small_dir):
     assert kept[0] > kept[1] >= kept[2] >= kept[3] == kept[4] > 0
     packed = STAGES[-1][1](spark, docs, small_dir)
     assert packed.where("piece = 0").count() == docs.count()
+
+
+def test_words_of_any_length_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 100_000)
+    tokenizer = WordTokenizer(tokenizer_path())
+    whole = WordTokenizer(tokenizer_path())._tokenizer
+    for k in range(8):
+        texts = ["abcdefgh" * 3000 + str(k), f"short words {k}"]
+        assert tokenizer.encode(texts) == [
+            np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert sum(len(w) for w in tokenizer._known) <= 25_000
