@@ -5,11 +5,11 @@ times. The first readings count runs of one, two and three words by their hashes
 frequent ones set bits in a filter of fixed size. The last reading takes, from every word on,
 the longest run that the filters let through. Runs that share a bit only let more through.
 
-Each block of texts hands over its distinct runs with their counts. They are sorted, and every
-task turns its range of the order into a weighted acyclic automaton: only the path of the
-latest run is open, and a state that the order has moved past is final, with the count of all
-runs that begin with its words. States that the edge of a range cuts are added up. What a phrase
-is made of is then looked up in the union of all automata.
+Tasks hand over their distinct runs with their counts. These are sorted, and each range of the
+order becomes a weighted acyclic automaton: only the path of the latest run is open, and a state
+that the order has moved past is final, with the count of all runs that begin with its words.
+States that the edge of a range cuts are added up. What a phrase is made of is then looked up in
+the union of all automata.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from clickwise.llm.words import hash_places, mix, text_blocks, text_buffer, word
 FILTER_BITS = 1 << 26
 FILTERED_WORDS = 3  # runs of up to so many words have a filter
 BLOCK_BYTES = 1 << 22
+HELD_RUNS = 1 << 19  # distinct runs that a task adds up before it hands them over
 _BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap aggregation
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,21 +89,53 @@ def _count_runs(filters, length: int):
     return run
 
 
+class _Runs:
+    """Distinct runs met so far, with their counts."""
+
+    def __init__(self):
+        self.hashes, self.counts, self.rows, self.held = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def add(self, block: _Words, hashes: np.ndarray, length: np.ndarray) -> None:
+        """Add the run from every word on, of the given hash and length."""
+        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        at = np.searchsorted(self.hashes, hashes)
+        met = np.append(self.hashes, 0)[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        met &= at < len(self.hashes)
+        self.counts[at[met]] += counts[met]
+        first = first[~met]
+        ends = np.cumsum(length[first])
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length[first], length[first])
+        self.held.append(pa.table({
+            "lang": block.langs.take(pa.array(block.text[first])),
+            "words": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), block.words(places))}))
+        self.hashes = np.concatenate([self.hashes, hashes[~met]])
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.counts = self.hashes[order], np.concatenate([self.counts, counts[~met]])[order]
+        self.rows = np.concatenate([self.rows, np.arange(len(self.rows), len(order))])[order]
+
+    def take(self) -> list[pa.RecordBatch]:
+        """(lang, words, n) of all runs, which are forgotten."""
+        counts = np.empty(len(self.rows), np.int64)
+        counts[self.rows] = self.counts
+        found = pa.concat_tables(self.held).append_column("n", pa.array(counts)).to_batches() if self.held else []
+        self.__init__()
+        return found
+
+
 def _longest_runs(filters, most: int):
-    """The distinct longest runs of each block that the filters let through, and their counts."""
+    """The distinct longest runs that the filters let through, and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = _Runs()
         for rows in text_blocks(batches, BLOCK_BYTES):
             block = _Words(rows)
             longest, length = block.lang_hash.copy(), np.zeros(len(block.hashes), np.int64)
             for size, (runs, passed) in enumerate(block.runs([f.value for f in filters], most), 1):
                 own = np.flatnonzero(passed)
                 longest[own], length[own] = runs[own], size
-            _, first, counts = np.unique(longest, return_index=True, return_counts=True)
-            ends = np.cumsum(length[first])
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length[first], length[first])
-            yield pa.record_batch({
-                "lang": block.langs.take(pa.array(block.text[first])).combine_chunks(),
-                "words": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), block.words(places)), "n": counts})
+            met.add(block, longest, length)
+            if len(met.hashes) >= HELD_RUNS:
+                yield from met.take()
+        yield from met.take()
     return run
 
 

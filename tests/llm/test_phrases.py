@@ -37,6 +37,7 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch):
     """Several blocks and tasks, few filter bits, and many ties."""
     rng = random.Random(8)  # made-up words
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(phrases, "HELD_RUNS", 300)
     words = ["a", "A", "É", "é", "bb", "new", "york", "c-d", "ß", "e\xa0f", "一二", "b" * 50]
     gaps = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", "\r", "!", "\x1f"]
     rows = [("".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(60))), rng.choice(["en", "en", "de", None, ""]))
