@@ -22,6 +22,7 @@ from clickwise.operators import profiling as P
 from clickwise.operators.balance import class_balance as _class_balance
 from clickwise.operators.balance import class_weights as _class_weights
 from clickwise.operators.cleaning import clean_impressions as _clean_impressions
+from clickwise.operators.click_rates import out_of_fold_click_rates as _out_of_fold_click_rates
 from clickwise.operators.columns import (add_row_id as _add_row_id, drop_columns as _drop_columns,
                                          keep_columns as _keep_columns,
                                          require_not_null as _require_not_null)
@@ -29,6 +30,9 @@ from clickwise.operators.dictionaries import fit_dictionaries
 from clickwise.operators.features import (FeatureEncoder, assemble_all as _assemble_all,
                                           decode_labels as _decode_labels, interest_flags,
                                           index_vector as _index_vector)
+from clickwise.operators.history import attach_user_history as _attach_user_history
+from clickwise.operators.history import frequency_cap_report as _frequency_cap_report
+from clickwise.operators.spellings import category_spellings, unify_spellings
 from clickwise.plans import holdout as H
 from clickwise.plans import models as M
 from clickwise.plans.features import prepare_features as _prepare_features
@@ -463,3 +467,30 @@ def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of readable landed lines against those of the training impressions."""
     landed = parse_lines(tables.impression_lines(spark, data_dir)).where(F.col(CORRUPT_COLUMN).isNull())
     return P.category_drift(_clean(spark, data_dir), _clean_impressions(landed))
+
+
+# Users and categories ------------------------------------------------------------------
+
+def attach_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable landed lines with what their users saw and clicked before."""
+    landed = parse_lines(tables.impression_lines(spark, data_dir)).where(F.col(CORRUPT_COLUMN).isNull())
+    return _attach_user_history(landed, _impressions(spark, data_dir))
+
+
+def frequency_cap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate by a user's n-th impression of a day, and what a daily cap would keep."""
+    return _frequency_cap_report(_impressions(spark, data_dir))
+
+
+def out_of_fold_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category as the click rate of its value among other impressions."""
+    return _out_of_fold_click_rates(_clean(spark, data_dir))
+
+
+def unify_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each category name. The impressions with unified names are written too."""
+    path = fresh_path(spark, "spellings")
+    category_spellings(_impressions(spark, data_dir)).write.parquet(path)
+    spellings = spark.read.parquet(path)
+    unify_spellings(_impressions(spark, data_dir), spellings).write.parquet(fresh_path(spark, "unified-impressions"))
+    return spellings
