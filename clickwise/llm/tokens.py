@@ -39,7 +39,6 @@ class WordTokenizer:
         new = list(set().union(*split).difference(self._known)) if split else []
         self._learn(new)
         encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        self._size += sum(_ENTRY_BYTES + 4 * len(word) + len(self._known[word]) for word in new)
         if self._size > CACHED_BYTES:
             self._known, self._size = {}, 0
         return encoded
@@ -51,6 +50,7 @@ class WordTokenizer:
             ids = np.array(encoded.ids, dtype="<u4").tobytes()
             begins = np.array([x for x, _ in encoded.offsets], dtype=np.int64)
             ends = np.cumsum([len(w) + 1 for w in part])
+            self._size += _ENTRY_BYTES * len(part) + 4 * int(ends[-1]) + len(ids)
             at = 0
             for word, end in zip(part, (np.searchsorted(begins, ends) * 4).tolist()):
                 self._known[word] = ids[at:end]
