@@ -32,13 +32,17 @@ from clickwise.operators.features import (FeatureEncoder, assemble_all as _assem
                                           index_vector as _index_vector)
 from clickwise.operators.history import attach_user_history as _attach_user_history
 from clickwise.operators.history import frequency_cap_report as _frequency_cap_report
+from clickwise.operators.intervals import model_difference_intervals as _model_difference_intervals
+from clickwise.operators.reach import daily_user_summaries, reach
 from clickwise.operators.spellings import category_spellings, unify_spellings
 from clickwise.plans import holdout as H
 from clickwise.plans import models as M
 from clickwise.plans.features import prepare_features as _prepare_features
 from clickwise.plans.scoring import score_lines, score_records, score_undeclared_lines
 from clickwise.plans.training import train_click_model as _train_click_model
+from clickwise.plans.validation import ablate_click_model as _ablate_click_model
 from clickwise.plans.validation import backtest_click_model as _backtest_click_model
+from clickwise.plans.validation import train_rate_encoded_model as _train_rate_encoded_model
 from clickwise.plans.validation import tune_click_model as _tune_click_model
 from clickwise.schema import (CATEGORY_COLUMNS, CORRUPT_COLUMN, IMPRESSION_COLUMNS,
                               LINE_FIELD_COLUMNS, LINE_FIELD_TYPES, LABEL)
@@ -367,6 +371,11 @@ def calibrate_click_probabilities(spark: SparkSession, data_dir: str) -> DataFra
     return E.calibrate_probabilities(tables.holdout_scores(spark, data_dir))
 
 
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one stored model beats another: differences of metrics with 95% intervals."""
+    return _model_difference_intervals(tables.holdout_scores(spark, data_dir))
+
+
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = tables.holdout_scores(spark, data_dir)
     forest = scores.where((F.col("model") == "forest") & F.col("label").isNotNull())
@@ -393,6 +402,16 @@ def backtest_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest_click_model(_impressions(spark, data_dir))
 
 
+def ablate_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse clicks are ranked by models that lack one input field each."""
+    return _ablate_click_model(_impressions(spark, data_dir))
+
+
+def train_rate_encoded_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the click model on click rates, and compare it with that on indexes."""
+    return _train_rate_encoded_model(_impressions(spark, data_dir), fresh_path(spark, "rate-model"))
+
+
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out impressions scored by a saved and reloaded forest on re-coded slots."""
     return H.evaluate_saved_forest(_impressions(spark, data_dir), fresh_path(spark, "forest-model"))
@@ -494,3 +513,11 @@ def unify_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = spark.read.parquet(path)
     unify_spellings(_impressions(spark, data_dir), spellings).write.parquet(fresh_path(spark, "unified-impressions"))
     return spellings
+
+
+def reach_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each exchange's users per day, and tell from these how many users it
+    reached in each 1, 7 and 28 days."""
+    path = fresh_path(spark, "daily-users")
+    daily_user_summaries(_impressions(spark, data_dir)).write.parquet(path)
+    return reach(spark.read.parquet(path))

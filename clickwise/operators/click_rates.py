@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwise.functions import taxonomy
 from clickwise.functions.hashing import fold
-from clickwise.schema import CATEGORY_COLUMNS
+from clickwise.operators.features import INTEREST_VECTOR, interest_vector
+from clickwise.schema import CATEGORY_COLUMNS, FEATURES
+from clickwise.workspace import current_version, new_version
 
+PRIOR_ROWS = 20
+RATE_COLUMNS = [f"{c}Rate" for c in CATEGORY_COLUMNS]
 
-def out_of_fold_click_rates(clean: DataFrame, folds: int = 3, seed: int = 1234, prior_rows: int = 20) -> DataFrame:
+
+def out_of_fold_click_rates(clean: DataFrame, folds: int = 3, seed: int = 1234, prior_rows: int = PRIOR_ROWS,
+                            carry: Sequence[str] = ()) -> DataFrame:
     """(impid, label, fold, <category>Rate...) for every row of cleaned impressions.
 
     Rows are dealt into folds by their impid. A category becomes the click rate of its value in
     the other folds, drawn towards the click rate of all rows there as if by `prior_rows` more.
-    So a value that the other folds lack gets just that rate. Null is a value of its own."""
-    rows = clean.select("impid", "label", fold(seed, F.col("impid"), folds).alias("fold"), *CATEGORY_COLUMNS)
+    So a value that the other folds lack gets just that rate. Null is a value of its own. Columns named in
+    `carry` are passed through."""
+    rows = clean.select("impid", "label", fold(seed, F.col("impid"), folds).alias("fold"), *carry, *CATEGORY_COLUMNS)
     sizes = {r["fold"]: (r["n"], r["clicks"]) for r in rows.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("clicks")).collect()}
     others = {f: [sum(s[i] for g, s in sizes.items() if g != f) for i in (0, 1)] for f in sizes}
@@ -35,3 +45,49 @@ def out_of_fold_click_rates(clean: DataFrame, folds: int = 3, seed: int = 1234,
             f"{column}Rate", rate).drop("value", "own", "n", "clicks", column)
 
     return reduce(with_rate, CATEGORY_COLUMNS, rows)
+
+
+def rate_features(rows: DataFrame, out: str = FEATURES) -> DataFrame:
+    """Add the feature vector with click rates in the slots of the category indexes. `rows` has the
+    rate columns, `interests` and `bidfloor`."""
+    return VectorAssembler(inputCols=[INTEREST_VECTOR, *RATE_COLUMNS, "bidfloor"], outputCol=out, handleInvalid="error").transform(
+        interest_vector(rows)).drop(INTEREST_VECTOR)
+
+
+class RateEncoder:
+    """Click rates of all category values of a training table, to encode other impressions with.
+
+    `rates` holds (column, value, rate), with values as text. `prior` is the click rate of all
+    rows, which unseen values get. Rates are looked up with joins; Spark broadcasts a column's
+    rates if they are small."""
+
+    feature_names = [*taxonomy.vocabulary("legacy"), *RATE_COLUMNS, "bidfloor"]
+
+    def __init__(self, rates: DataFrame, prior: float):
+        self.rates, self.prior = rates, prior
+
+    @classmethod
+    def fit(cls, clean: DataFrame, prior_rows: int = PRIOR_ROWS) -> "RateEncoder":
+        prior = clean.agg(F.avg("label")).first()[0] or 0.0
+        values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in CATEGORY_COLUMNS])
+        rate = (F.sum("label") + prior_rows * F.lit(float(prior))) / (F.count(F.lit(1)) + prior_rows)
+        return cls(clean.select("label", F.inline(values)).groupBy("column", "value").agg(rate.alias("rate")), float(prior))
+
+    def transform(self, clean: DataFrame) -> DataFrame:
+        """Add the rate columns and the feature vector."""
+        for column, out in zip(CATEGORY_COLUMNS, RATE_COLUMNS):
+            own = self.rates.where(F.col("column") == column).select(F.col("value").alias("_value"), F.col("rate").alias("_rate"))
+            clean = clean.join(own, F.col(column).cast("string").eqNullSafe(F.col("_value")), "left").withColumn(
+                out, F.coalesce("_rate", F.lit(self.prior))).drop("_value", "_rate")
+        return rate_features(clean)
+
+    def save(self, path: str, overwrite: bool = False) -> None:
+        spark = self.rates.sparkSession
+        with new_version(spark, path, overwrite) as root:
+            self.rates.write.parquet(f"{root}/rates")
+            spark.createDataFrame([(self.prior,)], "prior double").write.parquet(f"{root}/prior")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RateEncoder":
+        root = current_version(spark, path)
+        return cls(spark.read.parquet(f"{root}/rates"), spark.read.parquet(f"{root}/prior").first()["prior"])
