@@ -2,14 +2,20 @@
 
 Strict patterns find the certain spans. Loose generators propose many more, which may
 overlap: numbers in any grouping, addresses with a spelt-out at sign. Boosted trees judge
-these by their format and by the words before them. They learn from the corpus itself,
-where the strict spans among the proposals are the positive examples. A proposal is added
-where its probability reaches the threshold at which held-out proposals are right in nine
-of ten cases.
+these by their format and by the words before them.
+
+The trees must not learn the strict format, as it is what the proposals lack. So each strict
+span is rewritten in a loose form in its own surroundings, and that is a positive example of
+its kind and a negative one of the others. Other numbers of the corpus are negative examples
+where no word before them announces the kind; those after such words might be personal data
+and are left out. A quarter of the negative examples is treated as if such a word came before,
+so that the word alone doesn't decide. A proposal is added where its probability reaches the
+threshold at which held-out examples are right in nine of ten cases.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -40,6 +46,8 @@ CONTEXT = {
     "phone": re.compile(r"phone|tel\b|call|mobile|fax|whatsapp", re.I),
 }
 FEATURES = 16
+ANNOUNCED = 14  # the feature that tells whether a word of CONTEXT comes before
+BEFORE = 40  # characters in which it is looked for
 
 
 def luhn(digits: str) -> bool:
@@ -79,7 +87,7 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, list[float]]]:
     has_at = any(sign in text for sign in ("@", "(at)", "[at]"))
     for pattern, kinds in ((_NUMBER, KINDS[1:]), (_SPELT, KINDS[:1]))[:1 + has_at]:
         for m in pattern.finditer(text):
-            span, before = m.group(), text[max(0, m.start() - 40):m.start()]
+            span, before = m.group(), text[max(0, m.start() - BEFORE):m.start()]
             groups = [len(g) for g in _DIGITS.findall(span)[:64]]
             digits = sum(map(len, _DIGITS.findall(span)))
             after = text[m.end():m.end() + 1]
@@ -92,9 +100,34 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, list[float]]]:
                                          float(bool(CONTEXT[kind].search(before))), float("@" in span)])
 
 
+def loosened(kind: str, span: str) -> str:
+    """A strict span as people write it to be read by people; the same one for equal spans."""
+    chance = random.Random(span)
+    if kind == "email":
+        name, host = span.split("@")
+        return name + chance.choice((" (at) ", "(at)", " [at] ", " @ ")) + host.replace(".", chance.choice((".", " (dot) ", "[dot]")))
+    digits = "".join(_DIGITS.findall(span))
+    if kind == "ip":
+        return chance.choice((" . ", ". ", "-")).join(_DIGITS.findall(span))
+    if kind == "card":
+        return chance.choice((".", "/", " - ", "  ")).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return chance.choice(("({}) {}-{}", "({}) {} {}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "{}/{}-{}")).format(area, office, line)
+
+
+def loose_examples(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[bool, list[float]]]:
+    """Features of strict spans in a loose form, and whether each is of the kind it is proposed as."""
+    for kind, start, end in spans:
+        before, loose = text[max(0, start - BEFORE):start], loosened(kind, text[start:end])
+        for proposed, a, b, x in proposals(before + loose + text[end:end + 1]):
+            if a < len(before) + len(loose) and b > len(before):
+                yield proposed == kind, x
+
+
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _PROPOSED = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("certain", pa.bool_()),
                        ("x", pa.list_(pa.float32()))])
+_EXAMPLE = pa.struct([("right", pa.bool_()), ("x", pa.list_(pa.float32()))])
 _SQL_SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -102,25 +135,25 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for begin in range(0, whole.num_rows, 1000):
             batch = whole.slice(begin, 1000)
-            certain, proposed = [], []
+            certain, proposed, examples = [], [], []
             for text in batch.column(1).to_pylist():
                 spans = certain_spans(text or "")
                 starts = {k: [(s, e) for kind, s, e in spans if kind == k] for k in KINDS}
                 rows = []
                 for kind, start, end, x in proposals(text or ""):
-                    i = bisect_right(starts[kind], (end, -1)) - 1  # the last one that begins before `end`
-                    rows.append({"kind": kind, "start": start, "end": end, "x": x,
-                                 "certain": i >= 0 and starts[kind][i][1] > start})
+                    # Of each kind, the last span that begins before `end`.
+                    last = [own[i - 1] for own in starts.values() if (i := bisect_right(own, (end, -1)))]
+                    rows.append({"kind": kind, "start": start, "end": end, "x": x, "certain": any(e > start for _, e in last)})
                 certain.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
                 proposed.append(rows)
-            yield pa.record_batch([batch.column(0), pa.array(certain, pa.list_(_SPAN)),
-                                   pa.array(proposed, pa.list_(_PROPOSED))], names=["id", "certain", "proposed"])
+                examples.append([{"right": right, "x": x} for right, x in loose_examples(text or "", spans)])
+            yield pa.record_batch([batch.column(0), pa.array(certain, pa.list_(_SPAN)), pa.array(proposed, pa.list_(_PROPOSED)),
+                                   pa.array(examples, pa.list_(_EXAMPLE))], names=["id", "certain", "proposed", "examples"])
 
 
-def fit_proposals(x: np.ndarray, y: np.ndarray, precision: float) -> tuple[BoostedTrees, float] | None:
-    """Trees fitted on two thirds of the rows, and the least probability from which on the
+def fit_proposals(x: np.ndarray, y: np.ndarray, held: np.ndarray, precision: float) -> tuple[BoostedTrees, float] | None:
+    """Trees fitted on the rows not `held` out, and the least probability from which on the
     others are positive with the wanted precision; None if that can't be learned."""
-    held = np.arange(len(y)) % 3 == 0
     if len(y) < 30 or not 0 < y[~held].mean() < 1:
         return None
     trees = BoostedTrees().fit(x[~held], y[~held])
@@ -136,20 +169,25 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(id_col, certain, added) for every row of `docs`: two arrays of spans (kind, start, end)
     in code points, end exclusive, ordered by kind (email, ip, card, phone) and start.
 
-    `added` holds the proposals that the trees select and that no certain span of their kind
-    overlaps. The trees learn from at most about `max_examples` proposals, chosen by a hash of
-    the document. Null and empty texts have no spans; repeated rows get the same spans each.
+    `added` holds the proposals that the trees select and that no certain span overlaps. The
+    trees learn from at most about `max_examples` examples, chosen by a hash of the document; a
+    corpus without certain spans has nothing to learn from and gets none added. Null and empty texts have no spans; repeated rows get the same spans each.
     Other columns are ignored.
     """
     scanned = written(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         _scan, f"id long, certain array<{_SQL_SPAN}>, proposed array<struct<kind: string, start: int, end: int, "
-               "certain: boolean, x: array<float>>>"), "personal-data")
-    total = scanned.agg(F.sum(F.size("proposed"))).first()[0] or 0
+               "certain: boolean, x: array<float>>>, examples array<struct<right: boolean, x: array<float>>>"), "personal-data")
+    others = f"transform(filter(proposed, p -> NOT p.certain AND p.x[{ANNOUNCED}] = 0), p -> struct(false AS right, p.x AS x))"
+    examples = scanned.select("id", F.expr(f"concat(examples, {others})").alias("examples"))
+    total = examples.agg(F.sum(F.size("examples"))).first()[0] or 0
     share = int(1_000_000 * min(1.0, max_examples / max(1, total)))
-    rows = scanned.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select(F.inline("proposed")).select(
-        "certain", "x").limit(2 * max_examples).toArrow()
-    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    fitted = fit_proposals(x, rows["certain"].to_numpy().astype(float), precision)
+    # Equal examples are either all held out or all learned from.
+    rows = examples.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select(F.inline("examples")).select(
+        "right", "x", F.pmod(F.xxhash64("x"), F.lit(12)).alias("group")).limit(2 * max_examples).toArrow()
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).copy()
+    right, group = rows["right"].to_numpy(), rows["group"].to_numpy()
+    x[~right & (group % 4 == 0), ANNOUNCED] = 1
+    fitted = fit_proposals(x, right.astype(float), group % 3 == 0, precision)
     empty = F.array().cast(f"array<{_SQL_SPAN}>")
     if fitted is None:
         return scanned.select(F.col("id").alias(id_col), "certain", empty.alias("added"))
