@@ -1,7 +1,7 @@
 """Phrases whose words occur together far more often than by chance.
 
 A phrase can only be frequent if all shorter phrases in it are. So the texts are read several
-times. The first readings count runs of one, two and three words by their hashes, and the
+times. The first readings count runs of one to four words by their hashes, and the
 frequent ones set bits in a filter of fixed size. The last reading takes, from every word on,
 the longest run that the filters let through. Runs that share a bit only let more through.
 
@@ -25,7 +25,7 @@ from clickwise.llm.components import written
 from clickwise.llm.words import hash_places, mix, text_blocks, text_buffer, word_places
 
 FILTER_BITS = 1 << 26
-FILTERED_WORDS = 3  # runs of up to so many words have a filter
+FILTERED_WORDS = 4  # runs of up to so many words have a filter
 BLOCK_BYTES = 1 << 22
 HELD_RUNS = 1 << 19  # distinct runs that a task adds up before it hands them over
 _BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap aggregation
