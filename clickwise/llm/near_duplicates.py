@@ -13,6 +13,11 @@ components are examined further: their classes outside the key's main component
 compared with all classes of the key, in blocks of bounded size. In a block, registers
 give a collision-corrected similarity estimate that rules out distant pairs, and full
 sets decide the rest.
+
+Texts made from one template crowd into the same keys though few of them are alike enough.
+The classes of such keys are dealt out anew by their rarest shingles: two sets of the wanted
+similarity have one in common among the rarest fifth of each, while the template's own
+shingles are common and bring nobody together. No link is lost by this.
 """
 
 from __future__ import annotations
@@ -33,6 +38,10 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BLOCK = 512
+# A key with more classes than this outside its main component is crowded.
+CROWD = 64
+# Shingles are counted in so many counters, which bounds what their order by rarity takes.
+COUNTERS = 1 << 18
 # Chance that the registers of two unrelated buckets agree: a quarter of the mean ratio
 # of a register's cell width to its value.
 CHANCE_MATCH = 0.18 / 2 ** MANTISSA_BITS
@@ -156,6 +165,53 @@ def _confirmed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(found, "near-links")
 
 
+def _open_keys(keyed: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows of `keyed` (key, id) under keys that hold several components of `merged`. Classes
+    outside a key's main component are its queries, and `apart` is their number."""
+    placed = keyed.join(merged, keyed["id"] == merged["vertex"], "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = parts.groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"),
+        (F.sum("size") - F.max("size")).alias("apart")).where("apart > 0")
+    return placed.join(main, "key").select("key", "id", "component", (F.col("component") != F.col("main")).alias("query"),
+                                           F.lit(True).alias("member"), "apart")
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's sets the shingles of each counter occur."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        counts += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The shingles of each set of which one is shared with every set that is similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = [np.zeros(0, np.uint64)]
+            for content in batch.column(1).to_pylist():
+                s = np.frombuffer(content, np.uint64)
+                order = np.lexsort((s, counts[(s % np.uint64(COUNTERS)).astype(np.int64)]))
+                chosen.append(s[order[:len(s) + 1 + -percent * len(s) // 100]])
+            ids = np.repeat(batch.column(0).to_numpy(), [len(s) for s in chosen[1:]])
+            yield pa.record_batch([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(ids)], ["key", "id"])
+    return run
+
+
+def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id): the rarest shingles of `sets` (id, shingles) as keys. The counts that order
+    them are one number per counter, however many sets there are."""
+    found = (sets.select("shingles").mapInArrow(_counted, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return sets.select("id", "shingles").mapInArrow(_rarest(counts, percent), "key long, id long")
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id_col, n_shingles, component_id, kept) for every row of `docs`.
@@ -163,8 +219,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     Two documents are linked when the Jaccard similarity of their sets of `shingle_words`
     consecutive words is at least `percent` / 100; a component is named by its smallest id,
     and that document is kept. A document with fewer words has its whole sequence as its one
-    shingle. Null, empty and blank texts have no shingles and are linked with nothing. Rows
-    that repeat an id belong to one component. Other columns are ignored. Ids are integers.
+    shingle. Null, empty and blank texts have no shingles and are linked with nothing. Repeated
+    rows get the same component each. Where rows repeat an id with different texts, each goes with
+    the rows of equal text, and only one of the texts may be compared with others. Other columns
+    are ignored. Ids are integers.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = written(docs.mapInArrow(_signatures(shingle_words),
@@ -193,14 +251,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # Keys that still hold several components: compare what lies outside the main one.
     merged = connected_components(links)
-    placed = shared.join(merged, shared["id"] == merged["vertex"], "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                    F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    rest = placed.join(main, "key").select("key", "id", "component", (F.col("component") != F.col("main")).alias("query"),
-                                           F.lit(True).alias("member"))
-    merged = connected_components(links.union(_confirmed(written(rest, "open-keys"), sets, percent)))
+    rest = written(_open_keys(shared, merged), "open-keys")
+    links = links.union(_confirmed(rest.where(F.col("apart") <= CROWD), sets, percent))
+    crowded = written(sets.join(rest.where(F.col("apart") > CROWD).select("id").distinct(), "id", "left_semi"),
+                      "crowded-sets")
+    if not crowded.isEmpty():
+        rare = written(_rare_keys(crowded, percent), "rare-shingles")
+        links = links.union(_confirmed(written(_open_keys(rare, merged), "open-shingles"), crowded, percent))
+    merged = connected_components(links)
 
     # From classes back to documents. Rows that repeat an id may hold different texts.
     named = classes.join(merged, classes["id"] == merged["vertex"], "left").select(

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm import repeated_passages, tokens
+from clickwise.llm import near_duplicates, repeated_passages, tokens
 from clickwise.llm.components import connected_components, written
 from clickwise.llm.exact_duplicates import digest_index, exact_duplicates
 from clickwise.llm.mixing import mixing_rates
@@ -113,6 +113,33 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, texts, size):
     assert near_duplicate_components(table(spark, {})).count() == 0
 
 
+def test_texts_from_one_template_are_not_all_compared(spark, monkeypatch):
+    """Made-up notices share three quarters of their words; every tenth has a near copy."""
+    rng = random.Random(6)
+    compared = []
+    confirmed = near_duplicates._confirmed
+
+    def counting(groups, sets, percent):
+        pairs = groups.groupBy("key").agg((F.count_if("query") * F.count_if("member")).alias("n"))
+        compared.append(pairs.agg(F.sum("n")).first()[0] or 0)
+        return confirmed(groups, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    template = [f"common{k}" for k in range(150)]
+    work = {}
+    for count in (1000, 2000):
+        texts = {}
+        for i in range(count):
+            texts[i] = " ".join(template + [f"own{rng.randrange(10 ** 9)}" for _ in range(50)])
+            if i % 10 == 0:
+                texts[count + i] = texts[i] + f" copy{i}"
+        compared.clear()
+        got = near_duplicate_components(table(spark, texts), shingle_words=2).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i % count for i in texts}
+        work[count] = sum(compared)
+    assert work[2000] < 2.6 * work[1000]
+
+
 def test_packing_plan_places_every_piece_once():
     rng = random.Random(2)
     for _ in range(200):
