@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,32 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/clickwise/{purpose}-{uuid.uuid4().hex}"
 
 
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+def intermediate_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path for a table that only the steps of one job read."""
+    path = fresh_path(spark, purpose)
+    if (made := _intermediate.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that operators wrote in this block when it ends. Write
+    their results within the block, since these are computed from those tables."""
+    made: list[str] = []
+    before = _intermediate.set(made)
+    try:
+        yield
+    finally:
+        _intermediate.reset(before)
+        for path in made:
+            fs, folder = _file_system(spark, path)
+            fs.delete(folder, True)
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

@@ -20,6 +20,7 @@ from clickwise.operators.features import index_vector
 from clickwise.schema import IMPRESSION_COLUMNS, IMPRESSION_SCHEMA
 from clickwise.sources.csv_sink import read_predictions_csv, write_predictions_csv
 from clickwise.sources.json_lines import parse_lines
+from clickwise.workspace import fresh_path, intermediate_path, intermediate_tables
 
 
 def test_vocabularies_follow_the_rule():
@@ -196,3 +197,19 @@ def test_csv_round_trip_keeps_nulls_empty_text_and_quotes(spark, out_dir):
     back = read_predictions_csv(spark, out_dir + "/csv").orderBy("prediction").collect()
     assert [tuple(r) for r in back] == [("0.0", "x", "y", None, None, None),
                                         ("1.0", "", None, 'a,"b"\nc', "[320,50]", "true")]
+
+
+def test_only_intermediate_tables_of_the_block_are_removed(spark):
+    def exists(path: str) -> bool:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+    before, result = intermediate_path(spark, "before"), fresh_path(spark, "result")
+    spark.range(3).write.parquet(before)
+    with pytest.raises(ValueError), intermediate_tables(spark):
+        within, never_written = intermediate_path(spark, "within"), intermediate_path(spark, "never")
+        spark.range(5).write.parquet(within)
+        spark.read.parquet(within).write.parquet(result)
+        raise ValueError
+    assert exists(before) and not exists(within) and not exists(never_written)
+    assert spark.read.parquet(result).count() == 5
