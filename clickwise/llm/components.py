@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.workspace import fresh_path
+from clickwise.workspace import intermediate_path
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a fresh table in the shared folder and read it back, which cuts its
-    lineage and lets several steps read it without computing it again."""
-    path = fresh_path(df.sparkSession, purpose)
+    lineage and lets several steps read it without computing it again. The table stays unless
+    the caller works in `intermediate_tables`."""
+    path = intermediate_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

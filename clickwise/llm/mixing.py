@@ -10,6 +10,8 @@ Everything is DataFrame, SQL and pyspark.ml work inside the JVM.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
@@ -72,6 +74,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame | None = None, targets: di
     total that needs no domain to shrink below that rate. `labelled` defaults to the rows of
     `docs` with a domain; rows without one are placed by their text alone.
 
+    Targets that are not reached within `steps`, such as those of domains without documents, give
+    a warning that says how near the rates come.
+
     Null, empty and blank texts have no tokens and do not count. Repeated rows get the same
     rate each. Without any labelled row or any token every rate is 1. Other columns are ignored.
     """
@@ -97,6 +102,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame | None = None, targets: di
             if max(map(abs, off)) <= tolerance * total:
                 break
             taken.append(F.array(*[F.lit(o / x if x else 0.0) for o, x in zip(off, present)]))
+        else:
+            reached = ", ".join(f"{d} {s:.0f} of {w * total:.0f}" for d, s, w in zip(domains, sums, weights))
+            warnings.warn(f"the mix is off its targets after {steps} steps; tokens reached: {reached}")
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     named = F.array(*[F.lit(d) for d in domains]) if domains else F.array().cast("array<string>")
     return posteriors.withColumn("rate", rate).select(

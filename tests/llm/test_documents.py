@@ -282,6 +282,8 @@ def test_mixing_honours_rare_domains_and_refuses_unknown_ones(spark):
     assert rates.where("domain = 'fr'").agg(F.sum(F.col("rate") * F.col("tokens"))).first()[0] == pytest.approx(3600, rel=0.1)
     with pytest.raises(ValueError, match="it"):
         mixing_rates(docs, targets={"en": 0.5, "it": 0.5})
+    with pytest.warns(UserWarning, match="off its targets"):
+        mixing_rates(docs, targets={"en": 0.5, "de": 0.5}, least_rate=1.0, total_tokens=10.0, steps=3)
 
 
 def test_pipeline_keeps_columns_and_leaves_no_copies(spark, small_dir):
@@ -299,6 +301,13 @@ def test_pipeline_keeps_columns_and_leaves_no_copies(spark, small_dir):
     assert packed.where("piece = 0").count() == docs.count()
 
 
+def test_pipeline_result_outlives_its_intermediate_tables(spark, small_dir):
+    import corpus_pipeline
+    packed = corpus_pipeline.run(spark, small_dir)
+    pieces = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert packed.count() > 0 and pieces.where("n <> end OR n > 2048").count() == 0
+
+
 def test_words_of_any_length_take_bounded_memory(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_BYTES", 100_000)
     tokenizer = WordTokenizer(tokenizer_path())
