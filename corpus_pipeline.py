@@ -16,7 +16,7 @@ from clickwise.llm.near_duplicates import near_duplicate_components
 from clickwise.llm.packing import pack_documents
 from clickwise.llm.quality import grade_documents, train_grade_model
 from clickwise.llm.queries import GRADE, new_digest_index, tokenizer_path
-from clickwise.workspace import fresh_path
+from clickwise.workspace import fresh_path, intermediate_tables
 
 
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -71,6 +71,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         path = fresh_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
+        with intermediate_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
