@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.components import written
 from clickwise.llm.words import run_hashes, text_buffer
-from clickwise.workspace import fresh_path
+from clickwise.workspace import intermediate_path
 
 ANCHOR_BYTES = 32
 SLICE_BYTES = 1 << 19
@@ -224,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     (docs.select(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(digest)).alias("id"), text.alias("text"))
      .join(classes.select(F.col("first_id").alias("id"), "copies").repartition(buckets, "id"), "id")
      .dropDuplicates(["id"]).repartition(buckets, "id")
-     .write.bucketBy(buckets, "id").sortBy("id").option("path", fresh_path(spark, "passage-texts")).saveAsTable(name))
+     .write.bucketBy(buckets, "id").sortBy("id").option("path", intermediate_path(spark, "passage-texts")).saveAsTable(name))
     texts = spark.table(name)
 
     found = written(texts.select("id", "text").mapInArrow(
@@ -247,4 +247,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * with_text]
     cut = written(cut.select("id", *columns), "cut-texts")
     settled_classes = written(classes.join(cut, classes["first_id"] == cut["id"]).select("digest", *columns), "cut-classes")
+    spark.sql(f"DROP TABLE {name}")  # from the catalog; its files are an intermediate table's
     return digests.join(settled_classes, "digest").select(F.col("id").alias(id_col), *columns)
