@@ -56,12 +56,6 @@ LANDED_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
-# Cleaned impressions, the input of the feature encoder.
-CLEAN_COLUMNS = [
-    "impid", "appOrSite", "bidfloor", "city", "exchange", "interests", "label", "media",
-    "network", "os", "publisher", "size0", "size1", "type", "user",
-]
-
 # Category features in feature-vector order (slots 391-400).
 CATEGORY_COLUMNS = [
     "appOrSite", "exchange", "publisher", "network", "city", "media", "os", "size0", "size1",
@@ -72,6 +66,3 @@ LABEL = "label"
 WEIGHT = "classWeightCol"
 LABEL_INDEX = "labelIndex"
 FEATURES = "features"
-
-# Models as named in evaluation tables.
-MODEL_NAMES = ["logistic", "forest", "bayes", "perceptron"]
