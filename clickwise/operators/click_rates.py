@@ -13,7 +13,7 @@ from clickwise.functions import taxonomy
 from clickwise.functions.hashing import fold
 from clickwise.operators.features import INTEREST_VECTOR, interest_vector
 from clickwise.schema import CATEGORY_COLUMNS, FEATURES
-from clickwise.workspace import current_version, new_version
+from clickwise.workspace import current_version, intermediate_path, new_version
 
 PRIOR_ROWS = 20
 RATE_COLUMNS = [f"{c}Rate" for c in CATEGORY_COLUMNS]
@@ -34,14 +34,21 @@ def out_of_fold_click_rates(clean: DataFrame, folds: int = 3, seed: int = 1234,
     prior = F.coalesce(*[F.when(F.col("fold") == f, F.lit(clicks / n)) for f, (n, clicks) in others.items() if n],
                        F.lit(None).cast("double"))
 
+    # All values are counted in one pass. Each column's counts are stored by themselves, so that Spark
+    # sees how small they are and need not shuffle the rows by a value that many of them share.
+    path, value = intermediate_path(rows.sparkSession, "fold-counts"), Window.partitionBy("column", "value")
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in CATEGORY_COLUMNS])
+    rows.select("label", F.col("fold").alias("own"), F.inline(values)).groupBy("column", "value", "own").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("clicks"),
+    ).select("column", "value", "own", (F.sum("n").over(value) - F.col("n")).alias("n"),
+             (F.sum("clicks").over(value) - F.col("clicks")).alias("clicks"),
+             ).write.partitionBy("column").parquet(path)
+    stored = rows.sparkSession.read.schema("value string, own int, n long, clicks long, column string").parquet(path)
+
     def with_rate(table: DataFrame, column: str) -> DataFrame:
-        counts = rows.groupBy(F.col(column).alias("value"), F.col("fold").alias("own")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("label").alias("clicks"))
-        value = Window.partitionBy("value")
-        counts = counts.select("value", "own", (F.sum("n").over(value) - F.col("n")).alias("n"),
-                               (F.sum("clicks").over(value) - F.col("clicks")).alias("clicks"))
+        counts = stored.where(F.col("column") == column).drop("column")
         rate = (F.col("clicks") + prior_rows * prior) / (F.col("n") + prior_rows)
-        return table.join(counts, F.col(column).eqNullSafe(F.col("value")) & (F.col("fold") == F.col("own"))).withColumn(
+        return table.join(counts, F.col(column).cast("string").eqNullSafe(F.col("value")) & (F.col("fold") == F.col("own"))).withColumn(
             f"{column}Rate", rate).drop("value", "own", "n", "clicks", column)
 
     return reduce(with_rate, CATEGORY_COLUMNS, rows)

@@ -21,3 +21,11 @@ def test_interest_slots_need_no_search_through_the_vocabulary(spark):
             assert r.flags == [float(code in (r.t or "")) for code in codes]
     plan = df.select(taxonomy.interest_slots(F.col("t")))._jdf.queryExecution().optimizedPlan().toString()
     assert "map_contains_key" not in plan
+
+
+def test_click_rates_do_not_shuffle_rows_by_category(spark):
+    rows = [(f"i{i}", i % 2, *["same"] * len(CATEGORY_COLUMNS)) for i in range(200)]
+    clean = spark.createDataFrame(rows, ["impid", "label", *CATEGORY_COLUMNS])
+    rates = out_of_fold_click_rates(clean)
+    assert "SortMergeJoin" not in rates._jdf.queryExecution().executedPlan().toString()
+    assert rates.count() == 200
