@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from clickwise.functions import taxonomy
+from clickwise.operators import classifiers as K
 from clickwise.operators.click_rates import out_of_fold_click_rates
 from clickwise.schema import CATEGORY_COLUMNS
 
 
+def test_logistic_fit_takes_few_passes_where_a_slot_separates_the_classes(spark):
+    # Slot 1 is only set on clicks, slot 2 repeats slot 0, and slot 3 never changes.
+    rows = [(int(i % 3 == 0 or i % 20 == 1), 1.0 + i % 2, Vectors.dense([i % 7, i % 20 == 1, i % 7, 5.0])) for i in range(600)]
+    df = spark.createDataFrame(rows, ["label", "classWeightCol", "features"])
+    model, losses = K.fit_logistic_history(df)
+    least = K.logistic_regression().fit(df).summary.objectiveHistory[-1]
+    assert losses[-1] == pytest.approx(least, rel=1e-6)
+    assert len(losses) < 40 and losses == sorted(losses, reverse=True)
+    assert model.coefficients[3] == 0.0
+
+
 def test_interest_slots_need_no_search_through_the_vocabulary(spark):
     texts = ["IAB17-12", "IAB1-05 IAB24", "xIAB2-8,IAB9", "IAB123-4IAB", "IAB26-4-1", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
