@@ -37,6 +37,16 @@ def test_interest_slots_need_no_search_through_the_vocabulary(spark):
     assert "map_contains_key" not in plan
 
 
+def test_perceptron_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(K, "TASK_BYTES", 160)
+    seen = []
+    fit = K.MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(K.MultilayerPerceptronClassifier, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    df = spark.createDataFrame([(i % 2, Vectors.dense([i % 2, 1.0])) for i in range(100)], ["label", "features"]).coalesce(1)
+    K.fit_perceptron(df, max_iter=2)
+    assert seen == [10]
+
+
 def test_click_rates_do_not_shuffle_rows_by_category(spark):
     rows = [(f"i{i}", i % 2, *["same"] * len(CATEGORY_COLUMNS)) for i in range(200)]
     clean = spark.createDataFrame(rows, ["impid", "label", *CATEGORY_COLUMNS])
