index_vector: find interest codes in one search

Symptom: index_vector spends most of its CPU on encoding impressions, which it does twice, once to fit and once to re-code.
Evidence: Stack samples show the four searches of each interests text and the per-element steps after them. On 1,015,000 impressions the query took 47.7 CPU seconds, on 101,500 it took 5.4; it never cost more per row on the larger table, only per compressed byte.
Fix: One search finds the longest code at each place, and a table gives the slots of all codes it begins with. Sorting and the change to text are built-in array operations instead of steps per element.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1041 -> 796 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3976 -> 2632 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 57 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 968 -> 605 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -62,32 +62,33 @@ def _code_to_slots(codes: tuple[str, ...]) -> Column:
 
 
 def _slots_by_number(codes: tuple[str, ...]) -> Column:
-    """Literal array that holds the slots of code IABn-j at 100 n + j, and those of IABn at 100 n."""
-    slots: list[list[int]] = [[] for _ in range(2700)]
-    for i, code in enumerate(codes):
-        top, _, sub = code.removeprefix("IAB").partition("-")
-        slots[100 * int(top) + int(sub or 0)].append(i)
+    """Literal array that holds the slots of all codes with which IABn-j begins at 100 n + j, and
+    those of IABn at 100 n."""
+    slots: list[list[int]] = [[] for _ in range(100 * (len(SUBCODE_COUNTS) + 1))]
+    for n in range(1, len(SUBCODE_COUNTS) + 1):
+        for j in range(100):
+            text = f"IAB{n}-{j}" if j else f"IAB{n}"
+            slots[100 * n + j] = [i for i, code in enumerate(codes) if text.startswith(code)]
     return F.from_json(F.lit(str(slots)), "array<array<int>>")
 
 
 def substring_slots(interests: Column, codes: tuple[str, ...]) -> Column:
     """Sorted slots whose code occurs anywhere in `interests` as a substring.
 
-    A code has one or two digits, and as many again after a dash if it is a sub-code. So where
-    'IAB' stands in the text, at most four codes can begin. Their numbers lead straight to their
-    slots, so that the cost of a row does not depend on the size of the vocabulary.
+    Every code begins with 'IAB', so all codes that occur at one place begin the longest one that
+    can stand there. One search finds these, and the number of each leads straight to the slots of
+    all codes it begins with, so that the cost of a row does not depend on the size of the vocabulary.
     """
-    text, lookup = F.coalesce(interests, F.lit("")), _slots_by_number(codes)
+    longest = F.regexp_extract_all(F.coalesce(interests, F.lit("")),
+                                   F.lit("IAB((?:2[0-6]|1[0-9]|[1-9])(?:-[1-9][0-9]?)?)"), F.lit(1))
+    lookup = _slots_by_number(codes)
 
-    def found(pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"IAB({pattern})"), 1)
+    def slots(code: Column) -> Column:
+        sub = F.when(F.contains(code, F.lit("-")), F.substring_index(code, "-", -1).cast("int")).otherwise(0)
+        number = 100 * F.substring_index(code, "-", 1).cast("int") + sub
+        return F.coalesce(F.get(lookup, number), F.array().cast("array<int>"))
 
-    tops = F.transform(F.concat(found("[1-9]"), found("[1-9][0-9]")), lambda n: 100 * n.cast("int"))
-    subs = F.transform(
-        F.concat(found("[1-9][0-9]?-[1-9]"), found("[1-9][0-9]?-[1-9][0-9]")),
-        lambda n: 100 * F.substring_index(n, "-", 1).cast("int") + F.substring_index(n, "-", -1).cast("int"))
-    slots = F.transform(F.concat(tops, subs), lambda n: F.coalesce(F.get(lookup, n), F.array().cast("array<int>")))
-    return F.array_sort(F.array_distinct(F.flatten(slots)))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(longest, slots))))
 
 
 def interest_tokens(interests: Column) -> Column:

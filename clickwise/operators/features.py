@@ -40,7 +40,7 @@ def interest_vector(df: DataFrame, vocabulary_name: str = "legacy", match: str =
     """Add `out`, the interest flags as a sparse ML vector."""
     width = len(taxonomy.vocabulary(vocabulary_name))
     slots = taxonomy.interest_slots(F.col(interests), vocabulary_name, match)
-    terms = df.withColumn(INTEREST_SLOTS, F.transform(slots, lambda s: s.cast("string")))
+    terms = df.withColumn(INTEREST_SLOTS, slots.cast("array<string>"))
     model = CountVectorizerModel.from_vocabulary(
         [str(i) for i in range(width)], inputCol=INTEREST_SLOTS, outputCol=out, binary=True
     )

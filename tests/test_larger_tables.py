@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import taxonomy
 from clickwise.operators import classifiers as K
 from clickwise.operators.click_rates import out_of_fold_click_rates
+from clickwise.operators.features import interest_vector
 from clickwise.schema import CATEGORY_COLUMNS
 
 
@@ -37,6 +38,20 @@ def test_interest_slots_need_no_search_through_the_vocabulary(spark):
     assert "map_contains_key" not in plan
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_interests_are_searched_once_for_all_codes(spark):
+    texts = ["IAB17-12,IAB17-12,IAB17-1", "IAB27-3 IAB20-0", "IABIAB9IAB2-80", "IAB10-", "iab3", "", None, None]
+    df = spark.createDataFrame([(t,) for t in texts], "interests string")
+    found = interest_vector(df)
+    assert _plan(found).count("regexp_extract_all") == 1
+    codes = taxonomy.legacy_vocabulary()
+    for r in found.collect():
+        assert r["_interest_vector"].toArray().tolist() == [float(code in (r.interests or "")) for code in codes]
+
+
 def test_perceptron_rows_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(K, "TASK_BYTES", 160)
     seen = []
