interest_flags: lay out the flags with fewer copies

Symptom: interest_flags spends most of its CPU on building 391 doubles per impression.
Evidence: Stack samples show arrays joined and copied element by element inside per-row functions. Before this change and the single search for interest codes, 1,015,000 impressions took 37.7 CPU seconds and 101,500 took 4.9.
Fix: The slots are a column of their own. Runs of zeros between them are made per slot and joined by built-in array operations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 547 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3407 -> 2584 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 106 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 706 -> 541 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 61 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -117,14 +117,10 @@ def interest_slots(interests: Column, vocabulary_name: str = "legacy",
 
 
 def slots_to_flags(slots: Column, width: int) -> Column:
-    """Dense array of `width` doubles: 1.0 at the given slots, which are sorted, else 0.0."""
-    def flags(found: Column) -> Column:
-        def zeros_before(slot: Column, i: Column) -> Column:
-            return F.array_repeat(F.lit(0.0), slot - F.when(i > 0, F.get(found, i - 1) + 1).otherwise(0))
-
-        last = F.coalesce(F.get(found, F.size(found) - 1), F.lit(-1))
-        return F.concat(F.flatten(F.transform(found, lambda s, i: F.concat(zeros_before(s, i), F.array(F.lit(1.0))))),
-                        F.array_repeat(F.lit(0.0), F.lit(width - 1) - last))
-
-    # As an array's only element, the slots are worked out once per row and not once per use.
-    return F.transform(F.array(slots), flags)[0]
+    """Dense array of `width` doubles: 1.0 at the given slots, which are sorted, else 0.0. `slots`
+    is read twice, so a column that holds them already is cheaper than an expression for them."""
+    starts, ends = F.concat(F.array(F.lit(-1)), slots), F.concat(slots, F.array(F.lit(width)))
+    # Each run is a flag and the zeros up to the next one; the first flag stands before slot 0.
+    runs = F.zip_with(starts, ends, lambda start, end: F.array(
+        F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), end - start - 1)))
+    return F.slice(F.flatten(F.flatten(runs)), 2, width)

@@ -32,7 +32,8 @@ def interest_flags(df: DataFrame, vocabulary_name: str = "legacy", match: str =
     """Add `out`, one 0.0/1.0 flag per vocabulary slot, as an array of doubles."""
     width = len(taxonomy.vocabulary(vocabulary_name))
     slots = taxonomy.interest_slots(F.col(interests), vocabulary_name, match)
-    return df.withColumn(out, taxonomy.slots_to_flags(slots, width))
+    found = df.withColumn(INTEREST_SLOTS, slots)
+    return found.withColumn(out, taxonomy.slots_to_flags(F.col(INTEREST_SLOTS), width)).drop(INTEREST_SLOTS)
 
 
 def interest_vector(df: DataFrame, vocabulary_name: str = "legacy", match: str = "substring",

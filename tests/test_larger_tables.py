@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import taxonomy
 from clickwise.operators import classifiers as K
 from clickwise.operators.click_rates import out_of_fold_click_rates
-from clickwise.operators.features import interest_vector
+from clickwise.operators.features import interest_flags, interest_vector
 from clickwise.schema import CATEGORY_COLUMNS
 
 
@@ -52,6 +52,17 @@ def test_interests_are_searched_once_for_all_codes(spark):
         assert r["_interest_vector"].toArray().tolist() == [float(code in (r.interests or "")) for code in codes]
 
 
+def test_flags_are_laid_out_from_slots_found_once(spark):
+    texts = ["IAB1,IAB26-4", "IAB1", "IAB26-4", "IAB9,IAB9", "none", "", None, None]
+    df = spark.createDataFrame([(t,) for t in texts], "interests string")
+    found = interest_flags(df)
+    assert found.columns == ["interests", "flags"]
+    # The slots are a column of their own, below the flags.
+    assert _plan(found).count("regexp_extract_all") == 1 and _plan(found).count("Project [") == 2
+    codes = taxonomy.legacy_vocabulary()
+    assert [r.flags for r in found.collect()] == [[float(code in (t or "")) for code in codes] for t in texts]
+
+
 def test_perceptron_rows_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(K, "TASK_BYTES", 160)
     seen = []
