bayes_predict: find negative slots without laying out the vector

Symptom: bayes_predict turns each sparse vector of 402 slots into a full array, twice per impression, only to look for negative values.
Evidence: Over 1,015,000 encoded impressions, in one local session and in turn, this filter with the encoding below it took 26.8 to 36.6 CPU seconds. The whole query took 48.5 CPU seconds on that table and 5.4 on 101,500 impressions, before this change and the single search for interest codes.
Fix: The filter looks only at the values that the vector stores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 638 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3915 -> 2619 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 75 -> 52 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 932 -> 680 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -155,8 +155,11 @@ def fit_bayes(df: DataFrame, smoothing: float = 1.0, thresholds=(1.0, 100.0),
 
 
 def non_negative(features: str = FEATURES):
-    """True when no slot of the vector is negative (multinomial Bayes rejects those)."""
-    return F.array_min(vector_to_array(F.col(features))) >= 0
+    """True when no slot of the vector is negative (multinomial Bayes rejects those). Only stored
+    values are looked at, as slots that a sparse vector leaves out are 0. A vector without slots is
+    left out, and a missing one is kept for MLlib to refuse."""
+    stored = F.unwrap_udt(F.col(features))
+    return F.coalesce(F.array_min(stored["values"]) >= 0, stored["size"] > 0, stored.isNull())
 
 
 # Perceptron ------------------------------------------------------------------------

@@ -63,6 +63,17 @@ def test_flags_are_laid_out_from_slots_found_once(spark):
     assert [r.flags for r in found.collect()] == [[float(code in (t or "")) for code in codes] for t in texts]
 
 
+def test_negative_slots_are_found_without_laying_out_the_vector(spark):
+    nan = float("nan")
+    kept = [Vectors.dense([0.0, nan]), Vectors.dense([nan, nan]), Vectors.sparse(3, {}), Vectors.sparse(3, {1: 2.0}),
+            Vectors.sparse(3, {1: 2.0})]
+    dropped = [Vectors.dense([nan, -1.0]), Vectors.sparse(3, {0: 5.0, 2: -0.5}), Vectors.dense([]), Vectors.sparse(0, {})]
+    df = spark.createDataFrame([(True, v) for v in kept] + [(False, v) for v in dropped], ["kept", "features"])
+    rows = df.where(K.non_negative())
+    assert "UDF(" not in _plan(rows)
+    assert [r.kept for r in rows.collect()] == [True] * len(kept)
+
+
 def test_perceptron_rows_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(K, "TASK_BYTES", 160)
     seen = []
